@@ -283,3 +283,130 @@ def phrase_search(spark: SparkSession, folder: str, phrase: str = "p value") ->
 
 def keyword_search_ranked(spark: SparkSession, folder: str, query: str = "growth loss", k: int = 10) -> DataFrame:
     return SR.keyword_search_ranked(complete_current(spark, folder), query, k)
+
+
+# Sinks ------------------------------------------------------------------
+
+def archive_articles(spark: SparkSession, folder: str, run_id: str = "r1") -> DataFrame:
+    """Archive the complete current articles as JSON-array files and read them back."""
+    from citeflow.sinks import archive as A
+
+    out = os.path.join(new_run_dir(spark, "archive"), "archive")
+    docs = W.serialize_articles(complete_current(spark, folder), CORPUS_AS_OF)
+    A.archive_documents(docs, out, run_id, 1000)
+    return A.read_archive(spark, out, run_id)
+
+
+def index_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Append every complete fetched row to a year-partitioned index table and read it back."""
+    from citeflow.sinks import index as IX
+
+    out = os.path.join(new_run_dir(spark, "index"), "articles")
+    rows = RP.every_row_normalized(T.citation_xml(spark, folder), CORPUS_AS_OF, keep=("fetched_at",))
+    IX.append_to_index(N.filter_complete(rows), out)
+    return IX.read_index(spark, out)
+
+
+def upsert_article_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every complete fetched row into a keyed table holding each article's newest version."""
+    from citeflow.sinks import index as IX
+
+    root = os.path.join(new_run_dir(spark, "keyed-index"), "articles")
+    rows = RP.every_row_normalized(T.citation_xml(spark, folder), CORPUS_AS_OF, keep=("fetched_at",))
+    return IX.merge_into_keyed(spark, N.filter_complete(rows), root).select(*IX.KEYED_COLUMNS)
+
+
+def _drop_folder_transport(folder: str):
+    from citeflow.sinks import delivery as D
+
+    return lambda: D.FolderTransport(folder)
+
+
+def deliver_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliver each fetch batch's complete articles as one payload (to a drop folder) and return the payloads."""
+    from citeflow.sinks import delivery as D
+
+    run = new_run_dir(spark, "deliver")
+    rows = RP.every_row_normalized(T.citation_xml(spark, folder), CORPUS_AS_OF, keep=("batch_id", "fetched_at"))
+    docs = N.filter_complete(rows).select("batch_id", "pmid", W.wire_document(CORPUS_AS_OF).alias("doc"))
+    payloads_path = os.path.join(run, "payloads")
+    W.pack_payloads(docs, "batch_id", ("pmid",)).write.mode("errorifexists").parquet(payloads_path)
+    payloads = spark.read.parquet(payloads_path)
+    D.deliver(payloads, _drop_folder_transport(os.path.join(run, "outbox")), os.path.join(run, "receipts"))
+    return payloads
+
+
+def one_by_one_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliver each complete article alone in a one-element array and return the payloads."""
+    from citeflow.sinks import delivery as D
+
+    run = new_run_dir(spark, "deliver-single")
+    payloads_path = os.path.join(run, "payloads")
+    W.single_payloads(W.serialize_articles(complete_current(spark, folder), CORPUS_AS_OF)) \
+        .write.mode("errorifexists").parquet(payloads_path)
+    payloads = spark.read.parquet(payloads_path)
+    D.deliver(payloads, _drop_folder_transport(os.path.join(run, "outbox")), os.path.join(run, "receipts"), ("pmid",))
+    return payloads
+
+
+# Streams ----------------------------------------------------------------
+
+def _stream_run(spark: SparkSession, folder: str, deliver: bool = False) -> str:
+    from citeflow.streaming import ingest as SI
+
+    run = new_run_dir(spark, "stream-ingest")
+    transport = _drop_folder_transport(os.path.join(run, "outbox")) if deliver else None
+    SI.run_incremental_ingest(spark, T.table_path(folder, T.CITATION_XML), os.path.join(run, "out"),
+                              os.path.join(run, "checkpoint"), transport_factory=transport)
+    return run
+
+
+def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from citeflow.streaming import ingest as SI
+
+    run = _stream_run(spark, folder)
+    return SI.read_output(spark, os.path.join(run, "out"), "articles").select(*SI.OUTPUT_COLUMNS)
+
+
+def stream_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows the incremental ingest set aside as behind its 3-day event-time watermark."""
+    from citeflow.streaming import ingest as SI
+
+    run = _stream_run(spark, folder)
+    return SI.read_output(spark, os.path.join(run, "out"), "late").select("pmid", "batch_id", "fetched_at", "xml")
+
+
+def stream_deliver(spark: SparkSession, folder: str) -> DataFrame:
+    """Incremental ingest that delivers each micro-batch's new articles; returns the receipts."""
+    from citeflow.streaming import ingest as SI
+
+    run = _stream_run(spark, folder, deliver=True)
+    return SI.read_output(spark, os.path.join(run, "out"), "receipts")
+
+
+def stream_daily_new_articles(spark: SparkSession, folder: str) -> DataFrame:
+    from citeflow.streaming import ingest as SI
+
+    run = _stream_run(spark, folder)
+    out = os.path.join(run, "daily_counts")
+    SI.run_daily_new_counts(spark, os.path.join(run, "out", "articles"), out, os.path.join(run, "checkpoint-counts"))
+    return spark.read.parquet(out)
+
+
+def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    from citeflow.streaming import ingest as SI
+
+    run = new_run_dir(spark, "stream-quarantine")
+    out = os.path.join(run, "quarantine")
+    SI.run_stream_quarantine(spark, T.table_path(folder, T.CITATION_XML), out, os.path.join(run, "checkpoint"))
+    return spark.read.parquet(out)
+
+
+def stream_upsert_index(spark: SparkSession, folder: str) -> DataFrame:
+    from citeflow.sinks import index as IX
+    from citeflow.streaming import ingest as SI
+
+    run = new_run_dir(spark, "stream-upsert")
+    root = os.path.join(run, "articles")
+    SI.run_stream_upsert(spark, T.table_path(folder, T.CITATION_XML), root, os.path.join(run, "checkpoint"))
+    return IX.read_keyed(spark, root).select(*IX.KEYED_COLUMNS)

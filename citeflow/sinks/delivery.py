@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeflow.session import ship_package
+
 RECEIPT_SCHEMA = "key string, status int, attempts int, error string, sent_at timestamp"
 
 # A transport takes (payload bytes, idempotency key) and returns an HTTP-like
@@ -98,6 +100,7 @@ def deliver(
     max_attempts: int = 3,
     backoff: float = 0.5,
     max_parallel: int | None = None,
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Post every non-empty payload and write one receipt per payload.
 
@@ -106,6 +109,7 @@ def deliver(
     Returns the receipts read back from ``receipts_path``.
     """
     spark = payloads.sparkSession
+    ship_package(spark)
     sendable = payloads.filter(F.col("n_docs") > 0) if "n_docs" in payloads.columns else payloads
     sendable = sendable.filter(F.col("payload") != "[]")
     if max_parallel:
@@ -123,7 +127,7 @@ def deliver(
                     transport, payload.encode("utf-8"), key, max_attempts, backoff
                 )
                 rec = {c: getattr(row, c) for c in id_cols}
-                rec.update(key=key, status=status, attempts=attempts, error=error, sent_at=pd.Timestamp.utcnow())
+                rec.update(key=key, status=status, attempts=attempts, error=error, sent_at=pd.Timestamp.now(tz="UTC"))
                 out.append(rec)
             frame = pd.DataFrame(out, columns=list(id_cols) + ["key", "status", "attempts", "error", "sent_at"])
             frame["status"] = frame["status"].astype("Int32")
@@ -132,5 +136,5 @@ def deliver(
             yield frame
 
     receipts = sendable.select(*id_cols, "payload").mapInPandas(post, f"{id_schema}, {RECEIPT_SCHEMA}")
-    receipts.write.mode("errorifexists").parquet(receipts_path)
+    receipts.write.mode(mode).parquet(receipts_path)
     return spark.read.parquet(receipts_path)
