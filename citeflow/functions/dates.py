@@ -39,15 +39,23 @@ def _month_number(month: Column) -> Column:
     return expr
 
 
-def resolve_date(element: Column, as_of: Column) -> ResolvedDate:
-    """Resolve one ``STRUCT<Year, Month, Day>`` date element.
+def date_parts(element: Column) -> Column:
+    """Trimmed ``Year``, ``Month``, ``Day`` text with defaults, and whether the element exists.
 
-    A null element gives a null date that is not bad.
+    Returned as one struct (``present, y, m, d``) so a plan can compute it once
+    per row and resolve the date from plain column references.
     """
-    year = F.coalesce(strip_ws(element["Year"]), F.lit("1900"))
-    month = F.coalesce(strip_ws(element["Month"]), F.lit("01"))
-    day = F.coalesce(strip_ws(element["Day"]), F.lit("01"))
+    return F.struct(
+        element.isNotNull().alias("present"),
+        F.coalesce(strip_ws(element["Year"]), F.lit("1900")).alias("y"),
+        F.coalesce(strip_ws(element["Month"]), F.lit("01")).alias("m"),
+        F.coalesce(strip_ws(element["Day"]), F.lit("01")).alias("d"),
+    )
+
 
+def resolve_parts(parts: Column, as_of: Column) -> ResolvedDate:
+    """Resolve a date from ``date_parts`` output (a null struct means no element)."""
+    year, month, day = parts["y"], parts["m"], parts["d"]
     mlen = F.length(month)
     month_num = (
         F.when((mlen == 2) & month.rlike(r"^[0-9]{2}$"), month.try_cast("int"))
@@ -66,7 +74,7 @@ def resolve_date(element: Column, as_of: Column) -> ResolvedDate:
     first = F.make_date(F.least(safe_year, F.lit(9999)), safe_month, F.lit(1))
     clamped = F.least(F.date_add(first, safe_day - 1), F.last_day(first))
 
-    present = element.isNotNull()
+    present = F.coalesce(parts["present"], F.lit(False))
     value = (
         F.when(~present, F.lit(None).cast("date"))
         .when(~parsed_len, as_of)
@@ -76,6 +84,14 @@ def resolve_date(element: Column, as_of: Column) -> ResolvedDate:
     return ResolvedDate(value, bad)
 
 
+def resolve_date(element: Column, as_of: Column) -> ResolvedDate:
+    """Resolve one ``STRUCT<Year, Month, Day>`` date element.
+
+    A null element gives a null date that is not bad.
+    """
+    return resolve_parts(F.when(element.isNotNull(), date_parts(element)), as_of)
+
+
 def as_date(as_of) -> Column:
     """Turn a date, ISO text or Column into a DATE column."""
     if isinstance(as_of, Column):

@@ -410,3 +410,35 @@ def stream_upsert_index(spark: SparkSession, folder: str) -> DataFrame:
     root = os.path.join(run, "articles")
     SI.run_stream_upsert(spark, T.table_path(folder, T.CITATION_XML), root, os.path.join(run, "checkpoint"))
     return IX.read_keyed(spark, root).select(*IX.KEYED_COLUMNS)
+
+
+# Duplicates, graphs and models -------------------------------------------
+
+def exact_duplicate_abstracts(spark: SparkSession, folder: str) -> DataFrame:
+    from citeflow.operators import duplicates as DU
+
+    return DU.exact_duplicate_abstracts(complete_current(spark, folder))
+
+
+def near_duplicate_abstracts(spark: SparkSession, folder: str) -> DataFrame:
+    from citeflow.operators import duplicates as DU
+
+    return DU.near_duplicate_abstracts(complete_current(spark, folder), 0.8)
+
+
+def coauthor_components(spark: SparkSession, folder: str) -> DataFrame:
+    from citeflow.operators import graph as G
+
+    return G.coauthor_components(complete_current(spark, folder), 100)
+
+
+def heading_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    from citeflow.operators import suggest as SG
+
+    return SG.heading_suggestions(complete_current(spark, folder))
+
+
+def author_disambiguation(spark: SparkSession, folder: str) -> DataFrame:
+    from citeflow.operators import disambiguation as AD
+
+    return AD.author_disambiguation(complete_current(spark, folder))

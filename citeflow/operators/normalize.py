@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeflow.functions import xml as X
-from citeflow.functions.dates import as_date, resolve_date
+from citeflow.functions.dates import as_date, date_parts, resolve_parts
 from citeflow.functions.text import remove_inline_tags, strip_ws
 
 MALFORMED = "malformed_xml"
@@ -87,15 +87,19 @@ def parse_records(records: DataFrame, inline: str = "drop", xml_col: str = "xml"
     ).drop("_record")
 
 
-def _parts(as_of: Column, section_sep: str, row_pmid: Column) -> dict[str, Column]:
-    """Column expressions over a parsed record (``_parsed``)."""
+_EMPTY_STRINGS = "array<string>"
+_AUTHORS_TYPE = "array<struct<fore_name:string,last_name:string,initials:string,affiliations:array<string>>>"
+_HEADINGS_TYPE = "array<struct<ui:string,text:string,is_major:boolean>>"
+
+
+def _extracted() -> list[Column]:
+    """Values read once from each parsed record (``_parsed``).
+
+    They are produced behind a generator (``inline``) so that later filters
+    and the reject logic refer to them without evaluating them again.
+    """
     mc = F.col(f"{_P}.MedlineCitation")
     art = mc["Article"]
-    malformed = F.col("_malformed")
-
-    pmid_text = strip_ws(mc["PMID"]["_VALUE"])
-    id_ok = F.coalesce(pmid_text.rlike(r"^[0-9]{1,18}$"), F.lit(False))
-    pmid = F.when(id_ok & ~malformed, pmid_text.try_cast("long")).otherwise(row_pmid)
 
     title_el = art["ArticleTitle"]
     title = F.when(
@@ -105,31 +109,12 @@ def _parts(as_of: Column, section_sep: str, row_pmid: Column) -> dict[str, Colum
             F.lit(""),
         ),
     )
-    language = F.get(art["Language"], 0)
-
     sections = F.transform(
         art["Abstract"]["AbstractText"],
         lambda s: F.coalesce(F.array_join(F.transform(s["_VALUE"], strip_ws), ""), F.lit("")),
     )
-    filled = F.filter(sections, lambda s: s != "")
-    abstract = F.coalesce(F.array_join(filled, section_sep), F.lit(""))
-    n_sections = F.coalesce(F.size(filled), F.lit(0)).cast("int")
-
     journal = art["Journal"]
     issn = journal["ISSN"]
-    journal_ok = journal["Title"].isNotNull() & (
-        issn.isNull() | (issn["_IssnType"].isNotNull() & issn["_VALUE"].isNotNull())
-    )
-    publication = F.when(
-        journal.isNotNull(),
-        F.struct(
-            journal["Title"].alias("title"),
-            F.coalesce(journal["ISOAbbreviation"], F.lit("N/A")).alias("iso_abbreviation"),
-            issn["_IssnType"].alias("issn_type"),
-            issn["_VALUE"].alias("issn_number"),
-        ),
-    )
-
     author_list = art["AuthorList"]
     authors = F.when(
         author_list.isNotNull(),
@@ -145,19 +130,15 @@ def _parts(as_of: Column, section_sep: str, row_pmid: Column) -> dict[str, Colum
                             F.transform(a["AffiliationInfo"], lambda i: strip_ws(remove_inline_tags(i["Affiliation"]))),
                             lambda x: x.isNotNull(),
                         ),
-                        F.array().cast("array<string>"),
+                        F.array().cast(_EMPTY_STRINGS),
                     ).alias("affiliations"),
                 ),
             ),
-            F.array().cast(
-                "array<struct<fore_name:string,last_name:string,initials:string,affiliations:array<string>>>"
-            ),
+            F.array().cast(_AUTHORS_TYPE),
         ),
     )
-    authors_ok = author_list.isNull() | F.coalesce(F.size(author_list["Author"]) > 0, F.lit(False))
-
     heading_list = mc["MeshHeadingList"]
-    mesh_headings = F.when(
+    headings = F.when(
         heading_list.isNotNull(),
         F.coalesce(
             F.transform(
@@ -168,29 +149,79 @@ def _parts(as_of: Column, section_sep: str, row_pmid: Column) -> dict[str, Colum
                     F.coalesce(h["DescriptorName"]["_MajorTopicYN"] != "N", F.lit(False)).alias("is_major"),
                 ),
             ),
-            F.array().cast("array<struct<ui:string,text:string,is_major:boolean>>"),
+            F.array().cast(_HEADINGS_TYPE),
         ),
     )
-    mesh_ok = heading_list.isNull() | F.coalesce(
-        F.forall(heading_list["MeshHeading"], lambda h: h["DescriptorName"].isNotNull()), F.lit(True)
+    article_date_el = F.get(art["ArticleDate"], 0)
+    date_source = (
+        F.when(article_date_el.isNotNull(), date_parts(article_date_el))
+        .when(journal.isNotNull(), F.when(journal["JournalIssue"]["PubDate"].isNotNull(),
+                                          date_parts(journal["JournalIssue"]["PubDate"])))
+        .otherwise(F.when(mc["DateRevised"].isNotNull(), date_parts(mc["DateRevised"])))
     )
+    return [
+        strip_ws(mc["PMID"]["_VALUE"]).alias("x_pmid_text"),
+        title.alias("x_title"),
+        F.get(art["Language"], 0).alias("x_language"),
+        F.filter(sections, lambda s: s != "").alias("x_sections"),
+        journal.isNotNull().alias("x_has_journal"),
+        journal["Title"].alias("x_journal_title"),
+        journal["ISOAbbreviation"].alias("x_iso"),
+        issn.isNotNull().alias("x_has_issn"),
+        issn["_IssnType"].alias("x_issn_type"),
+        issn["_VALUE"].alias("x_issn"),
+        authors.alias("x_authors"),
+        author_list.isNotNull().alias("x_has_author_list"),
+        F.coalesce(F.size(author_list["Author"]) > 0, F.lit(False)).alias("x_has_authors"),
+        headings.alias("x_headings"),
+        F.coalesce(
+            F.forall(heading_list["MeshHeading"], lambda h: h["DescriptorName"].isNotNull()), F.lit(True)
+        ).alias("x_headings_ok"),
+        date_source.alias("x_date_source"),
+        F.when(mc["DateCreated"].isNotNull(), date_parts(mc["DateCreated"])).alias("x_date_created"),
+        F.when(mc["DateRevised"].isNotNull(), date_parts(mc["DateRevised"])).alias("x_date_revised"),
+    ]
 
-    article_date_el = F.get(art["ArticleDate"], 0)
-    source = (
-        F.when(article_date_el.isNotNull(), article_date_el)
-        .when(journal.isNotNull(), journal["JournalIssue"]["PubDate"])
-        .otherwise(mc["DateRevised"])
+
+def _parts(as_of: Column, section_sep: str, row_pmid: Column) -> dict[str, Column]:
+    """Article columns derived from the extracted values (cheap column references)."""
+    c = F.col
+    malformed = c("_malformed")
+
+    pmid_text = c("x_pmid_text")
+    id_ok = F.coalesce(pmid_text.rlike(r"^[0-9]{1,18}$"), F.lit(False))
+    pmid = F.when(id_ok & ~malformed, pmid_text.try_cast("long")).otherwise(row_pmid)
+
+    title = c("x_title")
+    language = c("x_language")
+    abstract = F.coalesce(F.array_join(c("x_sections"), section_sep), F.lit(""))
+    n_sections = F.coalesce(F.size(c("x_sections")), F.lit(0)).cast("int")
+
+    has_journal = c("x_has_journal")
+    journal_ok = c("x_journal_title").isNotNull() & (
+        ~c("x_has_issn") | (c("x_issn_type").isNotNull() & c("x_issn").isNotNull())
+    )
+    publication = F.when(
+        has_journal,
+        F.struct(
+            c("x_journal_title").alias("title"),
+            F.coalesce(c("x_iso"), F.lit("N/A")).alias("iso_abbreviation"),
+            c("x_issn_type").alias("issn_type"),
+            c("x_issn").alias("issn_number"),
+        ),
     )
-    art_d = resolve_date(source, as_of)
-    created_d = resolve_date(mc["DateCreated"], as_of)
-    revised_d = resolve_date(mc["DateRevised"], as_of)
-    article_date = F.when(source.isNull(), as_of).otherwise(art_d.value)
-    date_created = F.when(mc["DateCreated"].isNotNull(), created_d.value).otherwise(art_d.value)
+    authors_ok = ~c("x_has_author_list") | c("x_has_authors")
+
+    art_d = resolve_parts(c("x_date_source"), as_of)
+    created_d = resolve_parts(c("x_date_created"), as_of)
+    revised_d = resolve_parts(c("x_date_revised"), as_of)
+    article_date = F.when(c("x_date_source").isNull(), as_of).otherwise(art_d.value)
+    date_created = F.when(c("x_date_created").isNotNull(), created_d.value).otherwise(art_d.value)
     bad_date = F.coalesce(art_d.bad | created_d.bad | revised_d.bad, F.lit(False))
 
     missing_field = (
-        title.isNull() | language.isNull() | ~F.coalesce(journal.isNull() | journal_ok, F.lit(False))
-        | ~F.coalesce(authors_ok, F.lit(False)) | ~F.coalesce(mesh_ok, F.lit(False))
+        title.isNull() | language.isNull() | ~F.coalesce(~has_journal | journal_ok, F.lit(False))
+        | ~F.coalesce(authors_ok, F.lit(False)) | ~F.coalesce(c("x_headings_ok"), F.lit(False))
     )
     reject_reason = (
         F.when(malformed, F.lit(MALFORMED))
@@ -200,8 +231,8 @@ def _parts(as_of: Column, section_sep: str, row_pmid: Column) -> dict[str, Colum
         .when(abstract == "", F.lit(MISSING_ABSTRACT))
     )
 
-    def unless_malformed(c: Column) -> Column:
-        return F.when(~malformed, c)
+    def unless_malformed(col: Column) -> Column:
+        return F.when(~malformed, col)
 
     return {
         "pmid": pmid,
@@ -211,18 +242,17 @@ def _parts(as_of: Column, section_sep: str, row_pmid: Column) -> dict[str, Colum
         "article_date": unless_malformed(article_date),
         "date_created": unless_malformed(date_created),
         "date_revised": unless_malformed(revised_d.value),
-        "authors": unless_malformed(authors),
-        "mesh_headings": unless_malformed(mesh_headings),
+        "authors": unless_malformed(c("x_authors")),
+        "mesh_headings": unless_malformed(c("x_headings")),
         "publication": unless_malformed(publication),
-        "is_complete": reject_reason.isNull(),
         "reject_reason": reject_reason,
         # Extra values used by the narrow extraction tables.
         "_id_ok": id_ok & ~malformed,
         "_n_sections": n_sections,
         "_journal_ok": F.coalesce(journal_ok, F.lit(False)),
-        "_has_journal": journal.isNotNull(),
+        "_has_journal": has_journal,
         "_bad_date": bad_date,
-        "_has_authors": F.coalesce(F.size(author_list["Author"]) > 0, F.lit(False)),
+        "_has_authors": c("x_has_authors"),
     }
 
 
@@ -241,12 +271,20 @@ def normalize_records(
     ``extras`` adds internal helper columns by name (see ``_parts``).
     """
     as_of_col = as_date(as_of)
-    parsed = parse_records(records, inline)
-    parts = _parts(as_of_col, section_sep, F.col("pmid"))
-    cols = [parts[c].alias(c) for c in ARTICLE_COLUMNS]
-    cols += [parts[c].alias(c) for c in extras]
+    parsed = parse_records(records, inline).withColumn("_as_of", as_of_col)
+    carried = [c for c in dict.fromkeys(("pmid", "_malformed", "_as_of") + tuple(keep)) if c not in ARTICLE_COLUMNS or c == "pmid"]
+    extracted = parsed.select(*carried, F.inline(F.array(F.struct(*_extracted()))))
+    parts = _parts(F.col("_as_of"), section_sep, F.col("pmid"))
+    derived = extracted.select(
+        *[F.col(c) for c in carried if c not in ("pmid",)],
+        *[parts[c].alias(c) for c in ARTICLE_COLUMNS if c != "is_complete"],
+        *[parts[c].alias(c) for c in extras],
+    )
+    cols = [F.col(c) for c in ARTICLE_COLUMNS if c != "is_complete"]
+    cols.insert(ARTICLE_COLUMNS.index("is_complete"), F.col("reject_reason").isNull().alias("is_complete"))
+    cols += [F.col(c) for c in extras]
     cols += [F.col(c) for c in keep if c not in ARTICLE_COLUMNS]
-    return parsed.select(*cols)
+    return derived.select(*cols)
 
 
 def normalize_articles(
