@@ -24,6 +24,7 @@ from citeflow.operators import selection as S
 from citeflow.operators import stats as ST
 from citeflow.operators import wire as W
 from citeflow.plans import ingest as P
+from citeflow.plans import materialized as M
 from citeflow.session import new_run_dir
 from citeflow.sources import records as REC
 from citeflow.sources import requests as R
@@ -35,8 +36,13 @@ CORPUS_AS_OF = "2024-03-31"
 
 
 def complete_current(spark: SparkSession, folder: str, as_of=CORPUS_AS_OF) -> DataFrame:
-    """Complete current articles of the whole fetch table."""
-    return N.complete_articles(T.citation_xml(spark, folder), as_of)
+    """Complete current articles of the whole fetch table (normalized once, then shared)."""
+    return N.filter_complete(M.current_articles(spark, folder, as_of)).drop("batch_id", "fetched_at")
+
+
+def complete_rows(spark: SparkSession, folder: str, as_of=CORPUS_AS_OF) -> DataFrame:
+    """Every complete fetched row, normalized on its own (shared table)."""
+    return N.filter_complete(M.fetched_rows(spark, folder, as_of))
 
 
 # Ingest plans -----------------------------------------------------------
@@ -165,7 +171,7 @@ def extract_mesh_headings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_articles(spark: SparkSession, folder: str) -> DataFrame:
-    return N.normalize_articles(T.citation_xml(spark, folder), CORPUS_AS_OF)
+    return M.current_articles(spark, folder, CORPUS_AS_OF).select(*N.ARTICLE_COLUMNS)
 
 
 def filter_complete(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,8 +192,9 @@ def serialize_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    rows = RP.every_row_normalized(T.citation_xml(spark, folder), CORPUS_AS_OF, keep=("batch_id", "fetched_at"))
-    docs = N.filter_complete(rows).select("batch_id", "pmid", "fetched_at", W.wire_document(CORPUS_AS_OF).alias("doc"))
+    docs = complete_rows(spark, folder).select(
+        "batch_id", "pmid", "fetched_at", W.wire_document(CORPUS_AS_OF).alias("doc")
+    )
     return W.pack_payloads(docs, "batch_id", ("pmid", "fetched_at"))
 
 
@@ -198,7 +205,7 @@ def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return RP.reject_reason_counts(T.citation_xml(spark, folder), CORPUS_AS_OF)
+    return RP.reject_reason_counts_from(M.fetched_rows(spark, folder, CORPUS_AS_OF))
 
 
 def duplicate_fetch_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,7 +217,7 @@ def ingestion_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revision_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return RP.revision_changes(T.citation_xml(spark, folder), CORPUS_AS_OF)
+    return RP.revision_changes_from(M.fetched_rows(spark, folder, CORPUS_AS_OF))
 
 
 # Article statistics -----------------------------------------------------
@@ -302,8 +309,7 @@ def index_articles(spark: SparkSession, folder: str) -> DataFrame:
     from citeflow.sinks import index as IX
 
     out = os.path.join(new_run_dir(spark, "index"), "articles")
-    rows = RP.every_row_normalized(T.citation_xml(spark, folder), CORPUS_AS_OF, keep=("fetched_at",))
-    IX.append_to_index(N.filter_complete(rows), out)
+    IX.append_to_index(complete_rows(spark, folder), out)
     return IX.read_index(spark, out)
 
 
@@ -312,8 +318,7 @@ def upsert_article_index(spark: SparkSession, folder: str) -> DataFrame:
     from citeflow.sinks import index as IX
 
     root = os.path.join(new_run_dir(spark, "keyed-index"), "articles")
-    rows = RP.every_row_normalized(T.citation_xml(spark, folder), CORPUS_AS_OF, keep=("fetched_at",))
-    return IX.merge_into_keyed(spark, N.filter_complete(rows), root).select(*IX.KEYED_COLUMNS)
+    return IX.merge_into_keyed(spark, complete_rows(spark, folder), root).select(*IX.KEYED_COLUMNS)
 
 
 def _drop_folder_transport(folder: str):
@@ -327,8 +332,7 @@ def deliver_articles(spark: SparkSession, folder: str) -> DataFrame:
     from citeflow.sinks import delivery as D
 
     run = new_run_dir(spark, "deliver")
-    rows = RP.every_row_normalized(T.citation_xml(spark, folder), CORPUS_AS_OF, keep=("batch_id", "fetched_at"))
-    docs = N.filter_complete(rows).select("batch_id", "pmid", W.wire_document(CORPUS_AS_OF).alias("doc"))
+    docs = complete_rows(spark, folder).select("batch_id", "pmid", W.wire_document(CORPUS_AS_OF).alias("doc"))
     payloads_path = os.path.join(run, "payloads")
     W.pack_payloads(docs, "batch_id", ("pmid",)).write.mode("errorifexists").parquet(payloads_path)
     payloads = spark.read.parquet(payloads_path)

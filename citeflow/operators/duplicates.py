@@ -7,7 +7,8 @@ sensitive hashing) over word 5-shingles:
 1. Articles whose shingle sets are identical are first collapsed to one
    representative (the smallest ID), so a text copied many times costs one
    signature, not one per copy.
-2. Each representative gets ``bands * rows`` MinHash values; each band's
+2. Each representative gets ``bands * rows`` MinHash values (computed with
+   numpy in an Arrow-batched UDF, one vector operation per article); each band's
    hash is a bucket key. Two sets with Jaccard similarity ``s`` share a
    bucket with probability ``1 - (1 - s**rows)**bands``: with the defaults
    (20 bands of 5) that is above 0.999 at ``s = 0.9`` and 0.9996 at ``s = 0.8``.
@@ -20,11 +21,38 @@ sensitive hashing) over word 5-shingles:
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.functions.text import collapse_ws, tokens
 from citeflow.operators.stats import _pairs
+from citeflow.session import ship_package
+
+# Universal hashing h(x) = (a * x + b) mod p over 31-bit values, with the
+# Mersenne prime p = 2**31 - 1, so products fit in 64-bit integers.
+_PRIME = (1 << 31) - 1
+
+
+def minhash_coefficients(n: int, seed: int = 20240331) -> tuple[np.ndarray, np.ndarray]:
+    rng = np.random.default_rng(seed)
+    return rng.integers(1, _PRIME, n, dtype=np.int64), rng.integers(0, _PRIME, n, dtype=np.int64)
+
+
+def minhash_signature(n: int, seed: int = 20240331):
+    """A vectorized (Arrow batch) UDF: array of 64-bit shingle hashes -> ``n`` MinHash values."""
+    a, b = minhash_coefficients(n, seed)
+
+    @F.pandas_udf("array<long>")
+    def signature(hashes: pd.Series) -> pd.Series:
+        out = []
+        for arr in hashes:
+            x = np.asarray(arr, dtype=np.int64) & _PRIME
+            out.append(((a[:, None] * x[None, :] + b[:, None]) % _PRIME).min(axis=1))
+        return pd.Series(out)
+
+    return signature
 
 
 def normalized_abstract(col: Column) -> Column:
@@ -64,12 +92,9 @@ def near_duplicate_abstracts(
         F.min("pmid").alias("rep"), F.array_sort(F.collect_list("pmid")).alias("members"),
         F.first("sh").alias("sh"),
     )
-    h = F.transform("sh", lambda s: F.xxhash64(s))
-    sig = F.transform(
-        F.sequence(F.lit(0), F.lit(bands * rows - 1)),
-        lambda j: F.array_min(F.transform(h, lambda x: F.xxhash64(x, j))),
-    )
-    signed = groups.select("rep", sig.alias("sig"))
+    ship_package(complete.sparkSession)
+    signature = minhash_signature(bands * rows)
+    signed = groups.select("rep", signature(F.transform("sh", lambda s: F.xxhash64(s))).alias("sig"))
     buckets = signed.select(
         "rep",
         F.explode(

@@ -1,0 +1,86 @@
+"""Normalized record tables derived once and shared by the analytics jobs.
+
+Decoding citation XML is the expensive step of every article query. A data
+team normalizes a fetch table once and runs its reports on the result; these
+helpers do that. The first job that needs the normalized rows of a fetch
+table (for one ``as_of``) writes them as Parquet under the session's shared
+folder and later jobs read that table. The table's name is derived from the
+input file's path, size and modification time, the ``as_of`` date and the
+source of the normalization code, so a changed input or changed code gets a
+new table. Outside a local file system the rows are computed each time.
+
+* ``current_articles``: each article's current record, normalized.
+* ``fetched_rows``: every fetched row normalized on its own, with the row's
+  own ID (``row_pmid``), batch, fetch time and a hash of its XML.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from citeflow.operators import normalize as N
+from citeflow.session import shared_dir
+from citeflow.sources import tables as T
+
+_CODE_DIR = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+_CODE_FILES = ("operators/normalize.py", "functions/xml.py", "functions/dates.py", "functions/text.py",
+               "plans/materialized.py")
+
+
+def _code_version() -> str:
+    h = hashlib.sha256()
+    for rel in _CODE_FILES:
+        with open(os.path.join(_CODE_DIR, rel), "rb") as f:
+            h.update(f.read())
+    return h.hexdigest()[:16]
+
+
+def _local(path: str) -> str | None:
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return None if "://" in path else path
+
+
+def _cached(spark: SparkSession, folder: str, label: str, as_of, build) -> DataFrame:
+    source = _local(T.table_path(folder, T.CITATION_XML))
+    base = _local(shared_dir(spark))
+    if source is None or base is None or not os.path.exists(source):
+        return build()
+    st = os.stat(source)
+    key = hashlib.sha256(
+        f"{os.path.abspath(source)}|{st.st_size}|{st.st_mtime_ns}|{as_of}|{label}|{_code_version()}".encode()
+    ).hexdigest()[:24]
+    final = os.path.join(base, "normalized", f"{label}-{key}")
+    if not os.path.exists(os.path.join(final, "_SUCCESS")):
+        staging = f"{final}.staging-{uuid.uuid4().hex[:8]}"
+        build().write.mode("errorifexists").parquet(staging)
+        try:
+            os.rename(staging, final)
+        except OSError:
+            # Another job finished the same table first; use that one.
+            pass
+    return spark.read.parquet(final)
+
+
+def current_articles(spark: SparkSession, folder: str, as_of="2024-03-31") -> DataFrame:
+    """Normalized current record of every article, with its fetch batch and time."""
+    def build() -> DataFrame:
+        raw = T.citation_xml(spark, folder)
+        return N.normalize_records(N.current_records(raw), as_of, keep=("batch_id", "fetched_at"))
+
+    return _cached(spark, folder, "current", as_of, build)
+
+
+def fetched_rows(spark: SparkSession, folder: str, as_of="2024-03-31") -> DataFrame:
+    """Every fetched row normalized on its own (book records give no row)."""
+    def build() -> DataFrame:
+        raw = T.citation_xml(spark, folder).withColumn("row_pmid", F.col("pmid")) \
+            .withColumn("xml_hash", F.xxhash64("xml"))
+        return N.normalize_records(raw, as_of, keep=("row_pmid", "batch_id", "fetched_at", "xml_hash"))
+
+    return _cached(spark, folder, "rows", as_of, build)
