@@ -27,7 +27,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.functions.text import collapse_ws, tokens
-from citeflow.operators.stats import _pairs
 from citeflow.session import ship_package
 
 # Universal hashing h(x) = (a * x + b) mod p over 31-bit values, with the
@@ -71,13 +70,17 @@ def exact_duplicate_abstracts(complete: DataFrame) -> DataFrame:
     return keyed.join(groups, "_k").select("pmid", "group_pmid", "group_size").distinct()
 
 
-def shingles(col: Column, k: int = 5) -> Column:
-    """Distinct sets of ``k`` consecutive tokens, as space-joined strings."""
-    toks = tokens(col)
-    n = F.size(toks)
-    return F.array_distinct(
-        F.transform(F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(1))), lambda i: F.array_join(F.slice(toks, i, k), " "))
-    )
+def shingles(toks: Column, k: int = 5) -> Column:
+    """Distinct runs of ``k`` consecutive tokens, each as a space-joined string.
+
+    ``toks`` is an array column. It is read as ``k`` shifted slices zipped
+    together, so the cost is linear in the number of tokens; pass a column
+    that already holds the tokens rather than an expression that computes
+    them, or the expression is evaluated once per slice.
+    """
+    m = F.greatest(F.size(toks) - k + 1, F.lit(0))
+    zipped = F.arrays_zip(*[F.slice(toks, j + 1, m) for j in range(k)])
+    return F.array_distinct(F.transform(zipped, lambda z: F.concat_ws(" ", *[z[str(j)] for j in range(k)])))
 
 
 def near_duplicate_abstracts(
@@ -85,13 +88,15 @@ def near_duplicate_abstracts(
 ) -> DataFrame:
     """Pairs ``pmid_a < pmid_b`` whose abstracts' shingle Jaccard similarity is at least ``threshold``."""
     docs = complete.select("pmid", tokens(F.col("abstract")).alias("_t")).filter(F.size("_t") >= k)
-    docs = docs.select("pmid", shingles(F.concat_ws(" ", "_t"), k).alias("sh"))
-    docs = docs.withColumn("_set", F.sha2(F.array_join(F.array_sort("sh"), "\u0001"), 256))
+    docs = docs.select("pmid", shingles(F.col("_t"), k).alias("sh"))
+    docs = docs.select("pmid", "sh", F.sha2(F.array_join(F.array_sort("sh"), "\u0001"), 256).alias("_set"))
+
+    # One representative per distinct shingle set. min/min_by aggregate
+    # partially on the map side, so a set shared by very many articles costs
+    # one small buffer per task, never a list of its members.
+    groups = docs.groupBy("_set").agg(F.min("pmid").alias("rep"), F.min_by("sh", "pmid").alias("sh"))
+    members = docs.select("_set", "pmid").join(groups.select("_set", "rep"), "_set").select("rep", "pmid")
 
-    groups = docs.groupBy("_set").agg(
-        F.min("pmid").alias("rep"), F.array_sort(F.collect_list("pmid")).alias("members"),
-        F.first("sh").alias("sh"),
-    )
     ship_package(complete.sparkSession)
     signature = minhash_signature(bands * rows)
     signed = groups.select("rep", signature(F.transform("sh", lambda s: F.xxhash64(s))).alias("sig"))
@@ -104,23 +109,25 @@ def near_duplicate_abstracts(
             )
         ).alias("bucket"),
     )
-    cand = buckets.groupBy("bucket").agg(F.array_sort(F.collect_set("rep")).alias("reps")).filter(F.size("reps") > 1)
-    pairs = cand.select(F.explode(_pairs(F.col("reps"))).alias("p")).select(
-        F.col("p.a").alias("rep_a"), F.col("p.b").alias("rep_b")
-    ).distinct()
-    sets_a = groups.select(F.col("rep").alias("rep_a"), F.col("sh").alias("sh_a"), F.col("members").alias("m_a"))
-    sets_b = groups.select(F.col("rep").alias("rep_b"), F.col("sh").alias("sh_b"), F.col("members").alias("m_b"))
+    # Candidates: representatives sharing at least one band bucket (an equi-join
+    # on the bucket, so a crowded bucket is split by adaptive skew handling).
+    pairs = buckets.select("bucket", F.col("rep").alias("rep_a")).join(
+        buckets.select("bucket", F.col("rep").alias("rep_b")), "bucket"
+    ).filter(F.col("rep_a") < F.col("rep_b")).select("rep_a", "rep_b").distinct()
+    sets_a = groups.select(F.col("rep").alias("rep_a"), F.col("sh").alias("sh_a"))
+    sets_b = groups.select(F.col("rep").alias("rep_b"), F.col("sh").alias("sh_b"))
     scored = pairs.join(sets_a, "rep_a").join(sets_b, "rep_b").select(
-        "m_a", "m_b",
+        "rep_a", "rep_b",
         (F.size(F.array_intersect("sh_a", "sh_b")) / F.size(F.array_union("sh_a", "sh_b"))).alias("jaccard"),
     ).filter(F.col("jaccard") >= threshold)
-    across = scored.select(F.explode("m_a").alias("a"), "m_b", "jaccard").select(
-        "a", F.explode("m_b").alias("b"), "jaccard"
-    )
-    within = groups.filter(F.size("members") > 1).select(F.explode(_pairs(F.col("members"))).alias("p")).select(
-        F.col("p.a").alias("a"), F.col("p.b").alias("b"), F.lit(1.0).alias("jaccard")
+    m_a = members.select(F.col("rep").alias("rep_a"), F.col("pmid").alias("a"))
+    m_b = members.select(F.col("rep").alias("rep_b"), F.col("pmid").alias("b"))
+    across = scored.join(m_a, "rep_a").join(m_b, "rep_b").select("a", "b", "jaccard")
+    # Articles with identical shingle sets are pairs of similarity 1.
+    within = m_a.join(m_b, F.col("rep_a") == F.col("rep_b")).filter(F.col("a") < F.col("b")).select(
+        "a", "b", F.lit(1.0).alias("jaccard")
     )
     both = across.unionByName(within)
     return both.select(
         F.least("a", "b").alias("pmid_a"), F.greatest("a", "b").alias("pmid_b"), F.col("jaccard").cast("double")
-    ).filter(F.col("pmid_a") < F.col("pmid_b")).dropDuplicates(["pmid_a", "pmid_b"])
+    ).dropDuplicates(["pmid_a", "pmid_b"])
