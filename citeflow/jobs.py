@@ -284,11 +284,11 @@ def search_articles(spark: SparkSession, folder: str) -> DataFrame:
     return SR.search_articles(complete_current(spark, folder))
 
 
-def phrase_search(spark: SparkSession, folder: str, phrase: str = "p value") -> DataFrame:
+def phrase_search(spark: SparkSession, folder: str, phrase: str = "loter lolo") -> DataFrame:
     return SR.phrase_search(complete_current(spark, folder), phrase)
 
 
-def keyword_search_ranked(spark: SparkSession, folder: str, query: str = "growth loss", k: int = 10) -> DataFrame:
+def keyword_search_ranked(spark: SparkSession, folder: str, query: str = "loter corstrigen riicvo", k: int = 10) -> DataFrame:
     return SR.keyword_search_ranked(complete_current(spark, folder), query, k)
 
 

@@ -79,11 +79,13 @@ def run_daily_ingest(spark: SparkSession, catalog: DataFrame, raw: DataFrame, ou
         ids = Q.cap_ids(ids, max_ids).select("pmid", "pub_date")
     records = N.current_records(fetched_for(raw, ids))
     rows = N.normalize_records(records, as_of, keep=REJECT_KEEP)
-    rows.withColumn("outcome", F.when(F.col("is_complete"), "complete").otherwise("rejected")) \
-        .write.mode("errorifexists").partitionBy("outcome").parquet(os.path.join(out_dir, "normalized"))
-    written = spark.read.parquet(os.path.join(out_dir, "normalized"))
+    staged = rows.withColumn("outcome", F.when(F.col("is_complete"), "complete").otherwise("rejected"))
+    staged.write.mode("errorifexists").partitionBy("outcome").parquet(os.path.join(out_dir, "normalized"))
+    # The schema is given because an empty partitioned write leaves no file to infer it from.
+    written = spark.read.schema(staged.schema).parquet(os.path.join(out_dir, "normalized"))
     complete = N.filter_complete(written.filter(F.col("outcome") == "complete").drop("outcome"))
-    complete.drop(*REJECT_KEEP).write.mode("errorifexists").parquet(os.path.join(out_dir, "articles"))
+    articles = complete.drop(*REJECT_KEEP)
+    articles.write.mode("errorifexists").parquet(os.path.join(out_dir, "articles"))
     written.filter(F.col("outcome") == "rejected").select("pmid", "reject_reason", *REJECT_KEEP) \
         .write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
     counts = {r["reject_reason"] or "complete": r["n"] for r in
@@ -93,7 +95,7 @@ def run_daily_ingest(spark: SparkSession, catalog: DataFrame, raw: DataFrame, ou
         "fetched": sum(counts.values()), "complete": counts.pop("complete", 0), "rejected": counts,
     }
     write_report(spark, report, os.path.join(out_dir, "report"))
-    return daily_columns(spark.read.parquet(os.path.join(out_dir, "articles")))
+    return daily_columns(spark.read.schema(articles.schema).parquet(os.path.join(out_dir, "articles")))
 
 
 def search_run_records(responses: DataFrame, raw: DataFrame) -> DataFrame:
@@ -163,9 +165,10 @@ def run_backfill(spark: SparkSession, requests: DataFrame, raw: DataFrame, out_d
     valid.join(raw.select("pmid").distinct(), "pmid", "left_anti") \
         .write.mode("errorifexists").parquet(os.path.join(out_dir, "not_returned"))
     rows = _backfill(requests, raw, as_of, seen)
-    rows.withColumn("outcome", F.when(F.col("is_complete"), "complete").otherwise("rejected")) \
-        .write.mode("errorifexists").partitionBy("outcome").parquet(os.path.join(out_dir, "normalized"))
-    written = spark.read.parquet(os.path.join(out_dir, "normalized"))
+    staged = rows.withColumn("outcome", F.when(F.col("is_complete"), "complete").otherwise("rejected"))
+    staged.write.mode("errorifexists").partitionBy("outcome").parquet(os.path.join(out_dir, "normalized"))
+    # The schema is given because an empty partitioned write leaves no file to infer it from.
+    written = spark.read.schema(staged.schema).parquet(os.path.join(out_dir, "normalized"))
     written.filter(F.col("outcome") == "rejected").select("request_id", "pmid", "reject_reason", *REJECT_KEEP) \
         .write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
     counts = {r["outcome"]: r["n"] for r in written.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}

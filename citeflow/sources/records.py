@@ -51,3 +51,19 @@ def latest_article_versions(raw: DataFrame) -> DataFrame:
         "n_versions",
         F.col("cur.xml").alias("xml"),
     )
+
+
+# Reference SQL (DuckDB dialect): each article's latest fetch and its fetch counts.
+LATEST_FETCH_PER_ARTICLE_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY pmid ORDER BY fetched_at DESC, batch_id DESC) AS rn
+    FROM citation_xml
+), counts AS (
+    SELECT pmid, min(fetched_at) AS first_fetched_at, count(*) AS n_fetches, count(DISTINCT xml) AS n_versions
+    FROM citation_xml
+    GROUP BY pmid
+)
+SELECT r.pmid, r.batch_id, r.fetched_at, c.first_fetched_at, c.n_fetches, c.n_versions, r.xml
+FROM ranked r JOIN counts c USING (pmid)
+WHERE r.rn = 1
+"""

@@ -36,3 +36,25 @@ def clean_id_requests(requests: DataFrame) -> DataFrame:
 def requested_ids(requests: DataFrame) -> DataFrame:
     """Valid requested IDs with their position: ``request_id, pos, pmid``."""
     return clean_id_requests(requests).filter("valid").select("request_id", "pos", "pmid")
+
+
+# Reference SQL (DuckDB dialect): every typed ID with its cleaned value or
+# the reason it was rejected. White space means Unicode white space.
+CLEANED_ID_REQUESTS_SQL = r"""
+WITH trimmed AS (
+    SELECT request_id, pos, pmid_text,
+           regexp_replace(pmid_text, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g') AS txt
+    FROM id_requests
+), parsed AS (
+    SELECT request_id, pos, pmid_text, txt,
+           CASE WHEN regexp_full_match(txt, '[0-9]{1,18}') AND TRY_CAST(txt AS BIGINT) > 0
+                THEN TRY_CAST(txt AS BIGINT) END AS pmid
+    FROM trimmed
+)
+SELECT request_id, pos, pmid, pmid IS NOT NULL AS valid,
+       CASE WHEN pmid_text IS NULL THEN 'null'
+            WHEN txt = '' THEN 'empty'
+            WHEN pmid IS NULL THEN 'not_numeric' END AS reason,
+       COALESCE(pmid IS NOT NULL AND pos > MIN(pos) OVER (PARTITION BY request_id, pmid), false) AS "repeat"
+FROM parsed
+"""

@@ -99,3 +99,37 @@ def first_listed(parsed: DataFrame) -> DataFrame:
     """Keep the first occurrence of each ID in each run's list."""
     w = Window.partitionBy("run_id", "pmid").orderBy("pos")
     return parsed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their own
+# names) stating what the jobs compute with their default parameters. Tests
+# compare the Spark jobs with it.
+
+PARSED_SEARCH_IDS_SQL = r"""
+WITH ok AS (
+    SELECT run_id, as_of,
+           TRY_CAST(json_extract_string(body, '$.esearchresult.count') AS BIGINT) AS declared_count,
+           json_extract_string(body, '$.esearchresult.idlist[*]') AS ids
+    FROM search_responses
+    WHERE json_valid(body) AND json_type(body, '$.esearchresult.idlist') = 'ARRAY'
+), entries AS (
+    SELECT run_id, as_of, declared_count, UNNEST(range(len(ids))) AS pos, UNNEST(ids) AS entry FROM ok
+)
+SELECT run_id, as_of, CAST(pos AS INTEGER) AS pos, CAST(entry AS BIGINT) AS pmid, declared_count
+FROM entries
+WHERE regexp_full_match(entry, '[0-9]{1,18}')
+"""
+
+RECENT_CATALOG_IDS_SQL = """
+SELECT pmid, pub_date
+FROM catalog
+WHERE pub_date BETWEEN DATE '2024-02-14' AND DATE '2024-02-15'
+"""
+
+CAPPED_RECENT_IDS_SQL = f"""
+WITH discovered AS ({RECENT_CATALOG_IDS_SQL})
+SELECT pmid, pub_date, GREATEST((SELECT count(*) FROM discovered) - 50000, 0) AS cut
+FROM discovered
+ORDER BY pub_date DESC, pmid DESC
+LIMIT 50000
+"""
