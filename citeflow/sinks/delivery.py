@@ -137,4 +137,4 @@ def deliver(
 
     receipts = sendable.select(*id_cols, "payload").mapInPandas(post, f"{id_schema}, {RECEIPT_SCHEMA}")
     receipts.write.mode(mode).parquet(receipts_path)
-    return spark.read.parquet(receipts_path)
+    return spark.read.schema(receipts.schema).parquet(receipts_path)
