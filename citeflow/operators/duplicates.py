@@ -21,13 +21,15 @@ sensitive hashing) over word 5-shingles:
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.functions.text import collapse_ws, tokens
-from citeflow.session import ship_package
+from citeflow.session import new_run_dir, ship_package
 
 # Universal hashing h(x) = (a * x + b) mod p over 31-bit values, with the
 # Mersenne prime p = 2**31 - 1, so products fit in 64-bit integers.
@@ -87,9 +89,20 @@ def near_duplicate_abstracts(
     complete: DataFrame, threshold: float = 0.8, k: int = 5, bands: int = 20, rows: int = 5
 ) -> DataFrame:
     """Pairs ``pmid_a < pmid_b`` whose abstracts' shingle Jaccard similarity is at least ``threshold``."""
+    spark = complete.sparkSession
+    work = new_run_dir(spark, "near-duplicates")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(work, name)
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
     docs = complete.select("pmid", tokens(F.col("abstract")).alias("_t")).filter(F.size("_t") >= k)
     docs = docs.select("pmid", shingles(F.col("_t"), k).alias("sh"))
-    docs = docs.select("pmid", "sh", F.sha2(F.array_join(F.array_sort("sh"), "\u0001"), 256).alias("_set"))
+    # Shingle sets are built once and written, since every later step reads them.
+    docs = written(
+        docs.select("pmid", "sh", F.sha2(F.array_join(F.array_sort("sh"), "\u0001"), 256).alias("_set")), "docs"
+    )
 
     # One representative per distinct shingle set. min/min_by aggregate
     # partially on the map side, so a set shared by very many articles costs
@@ -97,9 +110,13 @@ def near_duplicate_abstracts(
     groups = docs.groupBy("_set").agg(F.min("pmid").alias("rep"), F.min_by("sh", "pmid").alias("sh"))
     members = docs.select("_set", "pmid").join(groups.select("_set", "rep"), "_set").select("rep", "pmid")
 
-    ship_package(complete.sparkSession)
+    ship_package(spark)
     signature = minhash_signature(bands * rows)
-    signed = groups.select("rep", signature(F.transform("sh", lambda s: F.xxhash64(s))).alias("sig"))
+    # Signatures come from a Python step, so they are written once too.
+    signed = written(
+        groups.select("rep", "sh", signature(F.transform("sh", lambda s: F.xxhash64(s))).alias("sig")), "signed"
+    )
+    groups = signed.select("rep", "sh")
     buckets = signed.select(
         "rep",
         F.explode(
