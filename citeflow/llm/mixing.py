@@ -75,7 +75,10 @@ def _tilts(counts: DataFrame, targets: list[float], sizes: list[int], most: int,
                 open_.discard(k)
                 continue
             (low if miss > 0 else high)[k] = tilts[k]
-            step = tilts[k] + miss / slope if slope > 0 else math.nan
+            # Newton's step on the log-odds of the words taken, which are nearly linear in the tilt.
+            full = most * sizes[k]
+            odds = lambda x, full=full: math.log(x / (full - x))
+            step = tilts[k] + (odds(targets[k]) - odds(words)) * words * (full - words) / (full * slope) if 0 < words < full and slope > 0 else math.nan
             if not low[k] < step < high[k]:
                 bound = low[k] if miss > 0 else high[k]
                 other = high[k] if miss > 0 else low[k]
