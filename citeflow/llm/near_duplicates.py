@@ -35,7 +35,7 @@ from citeflow.llm.common import folded_words, fresh_name, small_batches, written
 from citeflow.operators.graph import connected_components
 
 PACKED = 5  # bytes of a shingle's hash that travel; its bucket adds to them
-_RUNS = "uids binary, sizes binary, lengths binary, codes binary, spread binary"
+_RUNS = "uids binary, lengths binary, codes binary, spread binary"
 
 
 def shingles(text: str | None, width: int = 5) -> np.ndarray:
@@ -67,19 +67,17 @@ def _unpack(packed: bytes) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
-def _runs(part: int, uids: np.ndarray, sizes: np.ndarray, lengths: np.ndarray, codes: np.ndarray, spread: np.ndarray) -> dict:
+def _runs(part: int, uids: np.ndarray, lengths: np.ndarray, codes: np.ndarray, spread: np.ndarray) -> dict:
     """Shingles of several sets behind one another, as a row."""
     return {
-        "part": part, "uids": uids.astype(np.int64).tobytes(), "sizes": sizes.astype(np.uint32).tobytes(),
-        "lengths": lengths.astype(np.uint32).tobytes(), "codes": _pack(codes), "spread": spread.astype(np.uint16).tobytes(),
+        "part": part, "uids": uids.astype(np.int64).tobytes(), "lengths": lengths.astype(np.uint32).tobytes(), "codes": _pack(codes), "spread": spread.astype(np.uint16).tobytes(),
     }
 
 
 def _joined(rows: pd.DataFrame) -> tuple[np.ndarray, ...]:
-    """Set, set size, shingle and spread, one entry for each shingle of all rows."""
+    """Set, shingle and spread, one entry for each shingle of all rows."""
     read = lambda column, kind: np.frombuffer(b"".join(rows[column]), kind)
-    lengths = read("lengths", np.uint32)
-    return np.repeat(read("uids", np.int64), lengths), np.repeat(read("sizes", np.uint32), lengths), _unpack(b"".join(rows["codes"])), read("spread", np.uint16)
+    return np.repeat(read("uids", np.int64), read("lengths", np.uint32)), _unpack(b"".join(rows["codes"])), read("spread", np.uint16)
 
 
 def _dealt(texts: DataFrame, width: int, parts: int) -> DataFrame:
@@ -99,7 +97,7 @@ def _dealt(texts: DataFrame, width: int, parts: int) -> DataFrame:
                 own = order[ends[k]:ends[k + 1]]
                 lengths = np.bincount(owner[own], minlength=len(uids))
                 some = lengths > 0
-                rows.append(_runs(k, uids[some], sizes[some], lengths[some], codes[own], np.zeros(0)))
+                rows.append(_runs(k, uids[some], lengths[some], codes[own], np.zeros(0)))
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("part", pa.int64()), *((c.split()[0], pa.binary()) for c in _RUNS.split(", "))]))
 
     return texts.mapInArrow(deal, f"part bigint, {_RUNS}")
@@ -109,7 +107,7 @@ def _shared(parts: int):
     """Of one part's shingles, keep those of two sets or more, with the number of these sets; deal them out again by set."""
     def keep(rows: pd.DataFrame) -> pd.DataFrame:
         bucket = int(rows["part"].iloc[0])
-        uids, sizes, codes, _ = _joined(rows)
+        uids, codes, _ = _joined(rows)
         order = np.argsort(codes, kind="stable")
         same = codes[order][1:] == codes[order][:-1]
         order = order[np.append(same, False) | np.insert(same, 0, False)]
@@ -127,8 +125,8 @@ def _shared(parts: int):
         order, spread, target = order[by], spread[by], target[by]
         for k in np.unique(target):
             own = target == k
-            sets, at, lengths = np.unique(uids[order[own]], return_index=True, return_counts=True)
-            found.append(_runs(int(k), sets, sizes[order[own]][at], lengths, codes[order[own]], spread[own]) | {"bucket": bucket})
+            sets, lengths = np.unique(uids[order[own]], return_counts=True)
+            found.append(_runs(int(k), sets, lengths, codes[order[own]], spread[own]) | {"bucket": bucket})
         return pd.DataFrame(found, columns=["part", "bucket", *(c.split()[0] for c in _RUNS.split(", "))])
 
     return keep
@@ -136,15 +134,18 @@ def _shared(parts: int):
 
 def _linkable(percent: int):
     """The sets that can have a link: ``uid, size, codes`` (their shared shingles) and ``rarest`` (those of which a linked set has one)."""
-    def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        uids, sizes, codes, spread = _joined(rows)
+    def choose(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty:
+            return pd.DataFrame(columns=["uid", "size", "codes", "rarest"])
+        size_of = dict(zip(known["uid"], known["size"], strict=True))
+        uids, codes, spread = _joined(rows)
         buckets = np.repeat(rows["bucket"].to_numpy(), [len(c) // PACKED for c in rows["codes"]])
         codes = codes.astype(np.int64) + (buckets << (8 * PACKED))
         order = np.lexsort((codes, spread, uids))
         found = []
         starts = np.flatnonzero(np.diff(uids[order], prepend=uids[order[0]] - 1))
         for start, end in zip(starts, np.append(starts[1:], len(order)), strict=True):
-            own, size = order[start:end], int(sizes[order[start]])
+            own, size = order[start:end], int(size_of[uids[order[start]]])
             least = -(-percent * size // 100)  # shingles that a linked set has in common with this one, at least
             if len(own) >= least:
                 found.append((uids[own[0]], size, np.sort(codes[own]).tobytes(), codes[own][:len(own) - least + 1]))
@@ -244,7 +245,7 @@ def _groups_of_large(large: DataFrame, percent: int, weight: int, pivots: int =
 
 
 def near_duplicate_groups(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75, part_shingles: int = 2_500_000, region_shingles: int = 4_000_000,
+    docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75, part_shingles: int = 5_000_000, region_shingles: int = 4_000_000,
 ) -> DataFrame:
     """Each document's group: ``key, n_shingles, component_id`` and ``row`` (a hash of its ID and text).
 
@@ -266,7 +267,8 @@ def near_duplicate_groups(
     total = own.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     parts = max(1, -(-total // part_shingles))
     shared = _dealt(docs.select(body), width, parts).groupBy("part").applyInPandas(_shared(parts), f"part bigint, bucket bigint, {_RUNS}")
-    sets = written(shared.groupBy("part").applyInPandas(_linkable(percent), "uid bigint, size bigint, codes binary, rarest array<bigint>"), "linkable-sets")
+    known = own.filter("size > 0").select("uid", "size").distinct().withColumn("part", F.pmod("uid", F.lit(parts)))
+    sets = written(shared.groupBy("part").cogroup(known.groupBy("part")).applyInPandas(_linkable(percent), "uid bigint, size bigint, codes binary, rarest array<bigint>"), "linkable-sets")
 
     rare = sets.select("uid", F.explode("rarest").alias("code"))
     hubs = rare.groupBy("code").agg(F.min("uid").alias("hub"), F.max("uid").alias("last")).filter("hub != last")
