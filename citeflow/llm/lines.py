@@ -1,9 +1,9 @@
 """Removing lines that repeat across documents, exactly or nearly.
 
-A line's signature comes from its character shingles: eight characters from
-each word start, hashed, of which the smallest four are a MinHash sketch. Any
-two of these four make a band, so two lines that share two of their smallest
-hashes become candidates. Candidates are checked by the exact Jaccard
+A line's signature comes from its character shingles: twelve characters from
+each word start, hashed, of which the smallest five are a MinHash sketch. Any
+three of these five make a band, so two lines that share three of their
+smallest hashes become candidates. Candidates are checked by the exact Jaccard
 similarity of all their five-character shingles, and union-find over the
 confirmed pairs gives groups, each of which keeps its first line.
 
@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from citeflow.llm.common import fresh_name, written
 from citeflow.operators.graph import connected_components
 
-SKETCH = 4
-_BANDS = [f"band{k}" for k in range(SKETCH * (SKETCH - 1) // 2)]
+SKETCH = [f"least{k}" for k in range(5)]
 
 
 def _lines(docs: DataFrame, key: str, text: str, least: int) -> DataFrame:
@@ -32,15 +31,15 @@ def _lines(docs: DataFrame, key: str, text: str, least: int) -> DataFrame:
     return found.filter(F.length(F.trim("line")) >= least).withColumn("hash", F.xxhash64("line"))
 
 
-def _bands(line: Column) -> tuple[list[Column], Column]:
-    """The bands, over a column ``sketch``, and what that column holds."""
-    starts = F.regexp_extract_all(F.lower(line), F.lit(r"(?:^|\s)(?=(\S.{2,7}))"), F.lit(1))
-    sketch = F.slice(F.array_sort(F.array_distinct(F.transform(starts, lambda s: F.xxhash64(s)))), 1, SKETCH)
-    bands = [
-        F.when((F.size("sketch") > b) | F.lit(b == 1), F.xxhash64(F.get("sketch", F.lit(a)), F.get("sketch", F.lit(b))))
-        for a, b in combinations(range(SKETCH), 2)
-    ]
-    return bands, sketch
+def _sketch(line: Column) -> Column:
+    """The smallest hashes of the line's shingles at word starts."""
+    starts = F.regexp_extract_all(F.lower(line), F.lit(r"(?:^|\s)(?=(\S.{2,11}))"), F.lit(1))
+    return F.slice(F.array_sort(F.array_distinct(F.transform(starts, lambda s: F.xxhash64(s)))), 1, len(SKETCH))
+
+
+def _bands() -> Column:
+    """A hash of every three of a sketch's hashes. A line with fewer has one band of what it has."""
+    return F.array(*[F.when(F.col(c).isNotNull() | F.lit(c == SKETCH[2]), F.xxhash64(a, b, c)) for a, b, c in combinations(SKETCH, 3)])
 
 
 def _similar(one: Column, other: Column, percent: int) -> Column:
@@ -61,11 +60,10 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     gives no rows.
     """
     lines = _lines(docs, key, text, least)
-    bands, sketch = _bands(F.col("line"))
-    signed = lines.select("hash", sketch.alias("sketch")).select("hash", *[b.alias(n) for b, n in zip(bands, _BANDS, strict=True)])
-    distinct = written(signed.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), *[F.min(n).alias(n) for n in _BANDS]), "distinct-lines")
+    signed = lines.select("hash", _sketch(F.col("line")).alias("sketch")).select("hash", *[F.get("sketch", F.lit(k)).alias(c) for k, c in enumerate(SKETCH)])
+    distinct = written(signed.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), *[F.min(c).alias(c) for c in SKETCH]), "distinct-lines")
 
-    banded = distinct.select("hash", F.explode(F.array(*_BANDS)).alias("band")).filter("band is not null")
+    banded = distinct.select("hash", F.explode(F.array_distinct(_bands())).alias("band")).filter("band is not null")
     order = Window.partitionBy("band").orderBy("hash")
     met = banded.select("hash", F.lag("hash").over(order).alias("before"), F.first("hash").over(order).alias("first")).filter("before is not null")
     pairs = written(met.select("hash", F.explode(F.array_distinct(F.array("before", "first"))).alias("other")).filter("hash != other").distinct(), "line-pairs")
