@@ -42,11 +42,9 @@ def _bands() -> Column:
     return F.array(*[F.when(F.col(c).isNotNull() | F.lit(c == SKETCH[2]), F.xxhash64(a, b, c)) for a, b, c in combinations(SKETCH, 3)])
 
 
-def _similar(one: Column, other: Column, percent: int) -> Column:
-    shingles = lambda line: F.array_distinct(F.regexp_extract_all(line, F.lit(r"(?s)(?=(.{5}))"), F.lit(1)))
-    a, b = shingles(one), shingles(other)
-    both = F.size(F.array_intersect(a, b))
-    return 100 * both >= percent * (F.size(a) + F.size(b) - both)
+def _shingles(line: Column) -> Column:
+    """Hashes of the distinct runs of five characters."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(r"(?s)(?=(.{5}))"), F.lit(1)), lambda s: F.xxhash64(s)))
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80, least: int = 20) -> DataFrame:
@@ -69,9 +67,12 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     pairs = written(met.select("hash", F.explode(F.array_distinct(F.array("before", "first"))).alias("other")).filter("hash != other").distinct(), "line-pairs")
 
     wanted = pairs.select(F.explode(F.array("hash", "other")).alias("hash")).distinct()
-    bodies = written(lines.select("hash", "line").join(wanted, "hash", "left_semi").dropDuplicates(["hash"]), "line-texts")
-    both = pairs.join(bodies, "hash").join(bodies.select(F.col("hash").alias("other"), F.col("line").alias("line2")), "other")
-    edges = written(both.filter(_similar(F.col("line"), F.col("line2"), percent)).select(F.col("hash").alias("src"), F.col("other").alias("dst")), "line-links")
+    # Shingles are cut once for each line here, not once for each pair.
+    cut = lines.select("hash", "line").join(wanted, "hash", "left_semi").dropDuplicates(["hash"]).select("hash", _shingles(F.col("line")).alias("own"))
+    cut = written(cut, "line-shingles")
+    common = F.size(F.array_intersect("own", "others"))
+    both = pairs.join(cut, "hash").join(cut.select(F.col("hash").alias("other"), F.col("own").alias("others")), "other")
+    edges = written(both.filter(100 * common >= percent * (F.size("own") + F.size("others") - common)).select(F.col("hash").alias("src"), F.col("other").alias("dst")), "line-links")
     linked = connected_components(edges.select(F.explode(F.array("src", "dst")).alias("node")), edges).withColumnRenamed("node", "hash")
 
     repeated = distinct.join(linked, "hash", "left").filter("component is not null or n > 1").select("hash", F.coalesce("component", "hash").alias("group"))
