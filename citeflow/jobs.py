@@ -24,7 +24,7 @@ from citeflow.operators import selection as S
 from citeflow.operators import stats as ST
 from citeflow.operators import wire as W
 from citeflow.plans import ingest as P
-from citeflow.plans import materialized as M
+from citeflow.plans import normalized as M
 from citeflow.session import new_run_dir
 from citeflow.sources import records as REC
 from citeflow.sources import requests as R

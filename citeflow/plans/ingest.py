@@ -62,7 +62,7 @@ def daily_ingest(catalog: DataFrame, raw: DataFrame, as_of="2024-02-15", days: i
 
 
 def run_daily_ingest(spark: SparkSession, catalog: DataFrame, raw: DataFrame, out_dir: str,
-                     as_of="2024-02-15", days: int = 2, max_ids: int | None = 50000) -> DataFrame:
+                     as_of="2024-02-15", days: int = 2, max_ids: int | None = None) -> DataFrame:
     """Run a daily ingest and write its outputs under ``out_dir``.
 
     ``articles/`` holds the complete articles, ``quarantine/`` the rejected

@@ -9,9 +9,11 @@ laptops) is a fresh local folder created and registered.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -83,21 +85,35 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder on any file system that Spark reads; none if there is no such folder."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in files.listStatus(where)] if files.exists(where) else []
+
+
 _SHIPPED_CONF = "citeflow.package.shipped"
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (for ``mapInPandas`` and friends).
 
-    The package folder is zipped once per session into the shared folder and
-    added with ``addPyFile``, the way a cluster job ships its own code.
+    Once per session, the package's modules are zipped into the shared folder,
+    on whatever file system it is, and added with ``addPyFile``.
     """
     if spark.conf.get(_SHIPPED_CONF, "false") == "true":
         return
-    import shutil
-
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_run_dir(spark, "pyfiles")
-    archive = shutil.make_archive(os.path.join(target, "citeflow"), "zip", os.path.dirname(pkg_dir), "citeflow")
-    spark.sparkContext.addPyFile(archive)
+    package = os.path.dirname(os.path.abspath(__file__))
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, names in os.walk(package):
+            for name in sorted(n for n in names if n.endswith(".py")):
+                path = os.path.join(folder, name)
+                archive.write(path, os.path.relpath(path, os.path.dirname(package)))
+    target = f"{new_run_dir(spark, 'pyfiles')}/citeflow.zip"
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    out = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(where)
+    out.write(packed.getvalue())
+    out.close()
+    spark.sparkContext.addPyFile(target)
     spark.conf.set(_SHIPPED_CONF, "true")

@@ -22,6 +22,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from citeflow.session import child_names
+
 INDEX_COLUMNS = ("pmid", "year", "title", "abstract", "article_date", "fetched_at")
 KEYED_COLUMNS = ("pmid", "date_revised", "fetched_at", "title", "abstract")
 
@@ -42,20 +44,14 @@ def newest_per_key(rows: DataFrame, key: str = "pmid") -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def _versions(root: str) -> list[int]:
-    if not os.path.isdir(root):
-        return []
-    found = []
-    for name in os.listdir(root):
-        m = re.fullmatch(r"v=(\d+)", name)
-        if m and os.path.exists(os.path.join(root, name, "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    found = [int(m[1]) for m in map(re.compile(r"v=(\d+)").fullmatch, child_names(spark, root)) if m]
+    return sorted(v for v in found if "_SUCCESS" in child_names(spark, f"{root}/v={v}"))
 
 
 def read_keyed(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest committed version of a keyed table, or None when there is none."""
-    versions = _versions(root)
+    versions = _versions(spark, root)
     if not versions:
         return None
     return spark.read.parquet(os.path.join(root, f"v={versions[-1]}"))
@@ -66,7 +62,7 @@ def merge_into_keyed(spark: SparkSession, updates: DataFrame, root: str) -> Data
     rows = updates.select(*KEYED_COLUMNS)
     current = read_keyed(spark, root)
     combined = rows if current is None else current.select(*KEYED_COLUMNS).unionByName(rows)
-    versions = _versions(root)
+    versions = _versions(spark, root)
     nxt = (versions[-1] + 1) if versions else 0
     out = os.path.join(root, f"v={nxt}")
     newest_per_key(combined).write.mode("errorifexists").parquet(out)

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from citeflow.functions.text import utc_date
 from citeflow.operators import normalize as N
 from citeflow.operators import wire as W
+from citeflow.session import child_names
 from citeflow.sinks import delivery as D
 from citeflow.sinks import index as IX
 
@@ -58,13 +59,10 @@ def normalize_stream_rows(rows: DataFrame) -> DataFrame:
 
 
 def _previous(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not os.path.isdir(path):
-        return None
-    try:
-        df = spark.read.option("basePath", path).parquet(path)
-    except Exception:
+    others = [name for name in child_names(spark, path) if name.startswith("batch=") and name != f"batch={batch_id}"]
+    if not others:
         return None
-    return df.filter(F.col("batch") != batch_id)
+    return spark.read.option("basePath", path).parquet(*[f"{path}/{name}" for name in others])
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:

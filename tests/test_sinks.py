@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+from pyspark.sql import functions as F
+
 
 from citeflow.sinks import archive as A
 from citeflow.sinks import delivery as D
@@ -94,3 +96,16 @@ def test_delivery_receipts_retries_and_no_empty_posts(spark, scratch_dir):
     assert receipts[3].status == 200 and receipts[3].attempts == 1
     assert receipts[1].status == 503 and receipts[1].attempts == 2
     assert receipts[1].key == D.payload_key('[{"PMID": 1}]')
+
+
+def test_merging_works_alike_on_a_plain_path_and_a_uri(spark, scratch_dir):
+    from citeflow.session import child_names
+    from citeflow.sinks.index import KEYED_COLUMNS, merge_into_keyed
+
+    kinds = {"pmid": "bigint", "date_revised": "date", "fetched_at": "timestamp"}
+    row = spark.range(1).select(*[F.lit(1 if c == "pmid" else None).cast(kinds.get(c, "string")).alias(c) for c in KEYED_COLUMNS])
+    for root in (f"{scratch_dir}/plain", f"file:{scratch_dir}/uri"):
+        merge_into_keyed(spark, row, root)
+        assert merge_into_keyed(spark, row, root).count() == 1
+        assert {"v=0", "v=1"} <= set(child_names(spark, root))
+    assert child_names(spark, f"{scratch_dir}/missing") == []
