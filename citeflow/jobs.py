@@ -369,7 +369,7 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     from citeflow.streaming import ingest as SI
 
     run = _stream_run(spark, folder)
-    return SI.read_output(spark, os.path.join(run, "out"), "articles").select(*SI.OUTPUT_COLUMNS)
+    return SI.read_articles(spark, os.path.join(run, "out")).select(*SI.OUTPUT_COLUMNS)
 
 
 def stream_late_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -392,9 +392,7 @@ def stream_daily_new_articles(spark: SparkSession, folder: str) -> DataFrame:
     from citeflow.streaming import ingest as SI
 
     run = _stream_run(spark, folder)
-    out = os.path.join(run, "daily_counts")
-    SI.run_daily_new_counts(spark, os.path.join(run, "out", "articles"), out, os.path.join(run, "checkpoint-counts"))
-    return spark.read.parquet(out)
+    return SI.daily_new_counts(SI.read_articles(spark, os.path.join(run, "out")))
 
 
 def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:

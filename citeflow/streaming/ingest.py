@@ -9,21 +9,25 @@ exactly-once.
 
 Per micro-batch, with ``as_of`` the UTC date of each row's ``fetched_at``:
 
-* rows more than ``late_after`` behind the newest ``fetched_at`` of earlier
-  micro-batches go to ``late/`` (an event-time watermark);
+* rows more than ``late_after`` behind the newest ``fetched_at`` before them, in
+  file order, go to ``late/`` (an event-time watermark). This table is the same
+  however the files are cut into micro-batches. Rows that are late against
+  earlier micro-batches are used no further;
 * the other rows are normalized; incomplete ones go to ``quarantine/``;
 * complete ones give each article's earliest complete record
-  (``fetched_at``, then smaller ``batch_id``), and articles already in
-  ``articles/`` from earlier micro-batches are dropped, so each article comes
-  out once across overlapping polls, repeats and restarts;
-* optionally the new articles are delivered as JSON-array payloads.
-
-Deduplication joins against the article table written so far; that table is
-keyed by ``pmid`` and Spark shuffles only the micro-batch's IDs against it.
+  (``fetched_at``, then smaller ``batch_id``), which goes to ``articles/``
+  unless an earlier micro-batch has one at least as early. ``read_articles``
+  gives the earliest record of each article, so an early fetch that arrives
+  after a later one still counts;
+* optionally, articles never seen before are delivered as JSON-array payloads.
+
+Each micro-batch reads three narrow columns of the articles written so far to
+compare fetch times, never their texts.
 """
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Callable
 
@@ -33,24 +37,29 @@ from pyspark.sql import functions as F
 from citeflow.functions.text import utc_date
 from citeflow.operators import normalize as N
 from citeflow.operators import wire as W
+from citeflow.operators.batching import assign_batches
 from citeflow.session import child_names
 from citeflow.sinks import delivery as D
 from citeflow.sinks import index as IX
 
 OUTPUT_COLUMNS = ("pmid", "fetched_at", "title", "abstract", "article_date")
-
-
-def read_fetch_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw fetch table (a Parquet file or folder) as a stream, in file order."""
-    schema = spark.read.parquet(path).select("pmid", "batch_id", "fetched_at", "xml").schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+RAW_COLUMNS = ("pmid", "batch_id", "fetched_at", "xml")
+#: Files that one micro-batch takes at most; it keeps their rows on executor disks while it runs.
+FILES_PER_TRIGGER = 1000
+_BLOCK_ROWS = 1 << 16  # rows of a file that one task puts in order to find late ones
+_SLICE_ARTICLES = 50_000  # articles that one task numbers when cutting payloads
+
+
+def read_fetch_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """The raw fetch table (a Parquet file or folder) as a stream, with each row's ``_file`` and ``_row`` in it."""
+    schema = spark.read.parquet(path).select(*RAW_COLUMNS).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if child_names(spark, path) == [os.path.basename(path)]:
         # A single Parquet file: watch its folder for that file name only.
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
-    return reader.parquet(path).select("pmid", "batch_id", "fetched_at", "xml")
+    place = F.struct("_metadata.file_modification_time", "_metadata.file_path")
+    return reader.parquet(path).select(*RAW_COLUMNS, place.alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
 
 def normalize_stream_rows(rows: DataFrame) -> DataFrame:
@@ -59,10 +68,26 @@ def normalize_stream_rows(rows: DataFrame) -> DataFrame:
 
 
 def _previous(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    others = [name for name in child_names(spark, path) if name.startswith("batch=") and name != f"batch={batch_id}"]
-    if not others:
+    """What earlier micro-batches wrote. A replayed one must not see what came after it."""
+    earlier = [n for n in child_names(spark, path) if n.startswith("batch=") and int(n.removeprefix("batch=")) < batch_id]
+    if not earlier:
         return None
-    return spark.read.option("basePath", path).parquet(*[f"{path}/{name}" for name in others])
+    return spark.read.option("basePath", path).parquet(*[f"{path}/{name}" for name in earlier])
+
+
+def _behind(rows: DataFrame, newest, late_after: str) -> DataFrame:
+    """``_file, _row`` of the rows too far behind the newest ``fetched_at`` before them.
+
+    Each block of rows is put in order by itself; what earlier blocks have
+    seen comes from a table with one row for each block.
+    """
+    times = rows.select("_file", "_row", "fetched_at", F.floor(F.col("_row") / _BLOCK_ROWS).alias("_block"))
+    before = lambda w: F.max("fetched_at").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    blocks = times.groupBy("_file", "_block").agg(F.max("fetched_at").alias("fetched_at"))
+    blocks = blocks.select("_file", "_block", before(Window.orderBy("_file", "_block")).alias("_blocks_before"))
+    ordered = times.withColumn("_rows_before", before(Window.partitionBy("_file", "_block").orderBy("_row")))
+    seen = F.greatest("_rows_before", "_blocks_before", F.lit(newest).cast("timestamp"))
+    return ordered.join(blocks, ["_file", "_block"]).filter(F.col("fetched_at") < seen - F.expr(f"INTERVAL {late_after}")).select("_file", "_row")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -95,14 +120,14 @@ class IncrementalIngest:
         newest = progress.agg(F.max("max_fetched_at")).first()[0] if progress is not None else None
         if newest is not None:
             cutoff = F.lit(newest).cast("timestamp") - F.expr(f"INTERVAL {self.late_after}")
-            is_late = F.col("fetched_at") < cutoff
+            in_time = F.coalesce(F.col("fetched_at") >= cutoff, F.lit(True))
         else:
-            is_late = F.lit(False)
-        tagged = rows.withColumn("_late", is_late)
-        _write_batch(tagged.filter("_late").drop("_late"), self.path("late"), batch_id)
+            in_time = F.lit(True)
+        late = rows.join(_behind(rows, newest, self.late_after), ["_file", "_row"], "left_semi")
+        _write_batch(late.select(*RAW_COLUMNS), self.path("late"), batch_id)
         _write_batch(rows.agg(F.max("fetched_at").alias("max_fetched_at")), self.path("progress"), batch_id)
 
-        norm = normalize_stream_rows(tagged.filter(~F.col("_late")).drop("_late"))
+        norm = normalize_stream_rows(rows.filter(in_time))
         norm = norm.withColumn("_n_headings", F.coalesce(F.size("mesh_headings"), F.lit(0))).persist()
         try:
             _write_batch(
@@ -112,9 +137,13 @@ class IncrementalIngest:
             w = Window.partitionBy("pmid").orderBy(F.col("fetched_at").asc(), F.col("batch_id").asc())
             first = norm.filter("is_complete").withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
             earlier = _previous(spark, self.path("articles"), batch_id)
+            is_new = F.lit(True)
             if earlier is not None:
-                first = first.join(earlier.select("pmid"), "pmid", "left_anti")
-            new = first.select(*OUTPUT_COLUMNS, F.col("_n_headings").alias("n_headings"),
+                fetch = F.struct("fetched_at", "batch_id")
+                first = first.join(earlier.groupBy("pmid").agg(F.min(fetch).alias("_held")), "pmid", "left")
+                is_new = F.col("_held").isNull()
+                first = first.filter(is_new | (fetch < F.col("_held")))
+            new = first.select(*OUTPUT_COLUMNS, "batch_id", is_new.alias("is_new"), F.col("_n_headings").alias("n_headings"),
                                W.wire_document(utc_date(F.col("fetched_at"))).alias("doc"))
             _write_batch(new, self.path("articles"), batch_id)
         finally:
@@ -123,12 +152,10 @@ class IncrementalIngest:
             self._deliver(spark, batch_id)
 
     def _deliver(self, spark: SparkSession, batch_id: int) -> None:
-        new = spark.read.parquet(os.path.join(self.path("articles"), f"batch={batch_id}"))
-        mid = F.monotonically_increasing_id()
-        docs = new.select(
-            "pmid", "doc",
-            (F.shiftright(mid, 33) * F.lit(1 << 20) + F.floor((mid % F.lit(1 << 33)) / self.payload_size)).alias("chunk"),
-        )
+        new = spark.read.parquet(os.path.join(self.path("articles"), f"batch={batch_id}")).filter("is_new").select("pmid", "doc")
+        slices = max(1, math.ceil(new.count() / _SLICE_ARTICLES))
+        cut = assign_batches(new.withColumn("slice", F.pmod(F.xxhash64("pmid"), F.lit(slices))), self.payload_size, ["pmid"], ["slice"])
+        docs = cut.select("pmid", "doc", (F.col("slice") * (1 << 20) + F.col("batch_no")).alias("chunk"))
         payloads = W.pack_payloads(docs, "chunk", ("pmid",))
         # A replayed micro-batch resends the same payloads with the same
         # idempotency keys and rewrites its own receipt folder.
@@ -137,7 +164,7 @@ class IncrementalIngest:
 
 
 def run_incremental_ingest(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None, late_after: str = "3 days",
+                           max_files_per_trigger: int = FILES_PER_TRIGGER, late_after: str = "3 days",
                            transport_factory: Callable[[], D.Transport] | None = None) -> None:
     """Process everything new in ``source_path`` (``availableNow``) and stop."""
     handler = IncrementalIngest(out_dir, late_after, transport_factory)
@@ -148,14 +175,22 @@ def run_incremental_ingest(spark: SparkSession, source_path: str, out_dir: str,
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
+    """One of the ingest's output tables; None if nothing was written yet."""
     path = os.path.join(out_dir, name)
-    if not os.path.isdir(path):
+    return spark.read.option("basePath", path).parquet(path) if child_names(spark, path) else None
+
+
+def read_articles(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """Each ingested article once, by its earliest complete record: the output columns and ``n_headings``."""
+    written = read_output(spark, out_dir, "articles")
+    if written is None:
         return None
-    return spark.read.option("basePath", path).parquet(path)
+    record = F.struct(*OUTPUT_COLUMNS, "n_headings")
+    return written.groupBy("pmid").agg(F.min_by(record, F.struct("fetched_at", "batch_id")).alias("record")).select("record.*")
 
 
 def run_stream_quarantine(spark: SparkSession, source_path: str, out_path: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None) -> None:
+                          max_files_per_trigger: int = FILES_PER_TRIGGER) -> None:
     """Stream every incomplete fetched row to a Parquet table (file sink: exactly once)."""
     rows = normalize_stream_rows(read_fetch_stream(spark, source_path, max_files_per_trigger))
     q = (rows.filter(~F.col("is_complete")).select("pmid", "batch_id", "fetched_at", "reject_reason", "xml")
@@ -165,7 +200,7 @@ def run_stream_quarantine(spark: SparkSession, source_path: str, out_path: str,
 
 
 def run_stream_upsert(spark: SparkSession, source_path: str, table_root: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> None:
+                      max_files_per_trigger: int = FILES_PER_TRIGGER) -> None:
     """Keep a keyed article table current from the stream (merge per micro-batch, idempotent)."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -177,22 +212,14 @@ def run_stream_upsert(spark: SparkSession, source_path: str, table_root: str, ch
     q.awaitTermination()
 
 
-def run_daily_new_counts(spark: SparkSession, articles_path: str, out_path: str, checkpoint: str) -> None:
-    """Streaming count of newly ingested articles per UTC fetch day (complete mode).
+def daily_new_counts(articles: DataFrame) -> DataFrame:
+    """Newly ingested articles per UTC day of their fetch, from ``read_articles``.
 
-    Reads the incremental ingest's article table as a stream; the running
-    counts are rewritten after every micro-batch.
+    Counting the table that the stream keeps, not the rows that pass by, gives
+    the same counts after a replay, and moves an article to its right day when
+    an earlier fetch arrives late.
     """
-    schema = spark.read.option("basePath", articles_path).parquet(articles_path).schema
-    stream = spark.readStream.schema(schema).option("basePath", articles_path).parquet(articles_path)
-    counts = stream.groupBy(utc_date(F.col("fetched_at")).alias("fetch_day")).agg(
+    return articles.groupBy(utc_date(F.col("fetched_at")).alias("fetch_day")).agg(
         F.count(F.lit(1)).alias("new_articles"),
         F.count_if(F.col("n_headings") > 0).alias("new_with_headings"),
     )
-
-    def overwrite(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
-
-    q = (counts.writeStream.outputMode("complete").foreachBatch(overwrite)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from citeflow.sinks import index as IX
+from citeflow.sinks.delivery import FolderTransport
 from citeflow.streaming import ingest as SI
 
 from records import BASE, edit
@@ -75,3 +76,43 @@ def test_stream_upsert_matches_batch_merge(spark, scratch_dir):
     SI.run_stream_upsert(spark, src, root, os.path.join(scratch_dir, "ckpt"), max_files_per_trigger=1)
     rows = IX.read_keyed(spark, root).collect()
     assert [(r.pmid, r.title) for r in rows] == [(101, "Revised title.")]
+
+
+def test_late_arrival_replay_and_delivery_each_count_once(spark, scratch_dir):
+    src, out, ckpt = (os.path.join(scratch_dir, name) for name in ("source", "out", "ckpt"))
+    outbox = os.path.join(scratch_dir, "outbox")
+    os.makedirs(src)
+    day = lambda n: dt.datetime(2024, 1, n, 6, tzinfo=dt.timezone.utc)
+    run = lambda: SI.run_incremental_ingest(spark, f"file:{src}", f"file:{out}", ckpt, transport_factory=lambda: FolderTransport(outbox))
+    _write_day(src, "a.parquet", [(1, 5, day(12), _record(1)), (2, 5, day(12), _record(2))])
+    run()
+    # An earlier fetch of article 1 arrives after a later one, within the three days.
+    _write_day(src, "b.parquet", [(1, 4, day(10), _record(1)), (3, 6, day(13), _record(3))])
+    run()
+
+    def state():
+        articles = SI.read_articles(spark, out)
+        payloads = SI.read_output(spark, out, "receipts")
+        return (
+            sorted((r.pmid, r.fetched_at.day) for r in articles.collect()),
+            sorted((r.fetch_day.day, r.new_articles) for r in SI.daily_new_counts(articles).collect()),
+            sorted(map(str, payloads.select("key").collect())),
+        )
+
+    before = state()
+    assert before[:2] == ([(1, 10), (2, 12), (3, 13)], [(10, 1), (12, 1), (13, 1)])
+    assert len(before[2]) == 2
+    # Without its commit, Spark runs the last micro-batch again.
+    for name in ("1", ".1.crc"):
+        if os.path.exists(os.path.join(ckpt, "commits", name)):
+            os.remove(os.path.join(ckpt, "commits", name))
+    run()
+    assert state() == before
+
+
+def test_late_rows_follow_file_order_however_files_are_batched(spark):
+    day = lambda n: dt.datetime(2024, 1, n, 6)
+    rows = [("a", 0, day(9)), ("a", 1, day(5)), ("a", 2, day(6)), ("a", 3, None), ("b", 0, day(4)), ("b", 1, day(10))]
+    late = lambda some, newest: {tuple(r) for r in SI._behind(spark.createDataFrame(some, "_file string, _row bigint, fetched_at timestamp"), newest, "3 days").collect()}
+    assert late(rows, None) == {("a", 1), ("b", 0)}
+    assert late(rows[:4], None) | late(rows[4:], day(9)) == {("a", 1), ("b", 0)}
