@@ -179,3 +179,13 @@ def test_author_disambiguation_matches_union_find(spark):
         assert r.n_person_articles == len({o.split(":")[0] for o in persons[r.person_id]})
     smith = {r.person_id for r in out if r.author_key == "smith|j"}
     assert len(smith) == 2
+
+
+def test_one_common_heading_does_not_merge_people_of_one_name(spark):
+    # Invented people: two of the name Kim S, each with a steady coauthor, in one large journal with one common heading.
+    rows = [_article(p, "1111-1111", [("Kim", "S", []), (("Ito", "Diaz")[p % 2], "A", [])], ["D1"]) for p in range(1, 13)]
+    out = AD.author_disambiguation(spark.createDataFrame(rows, _SCHEMA)).filter("author_key like 'kim%'").collect()
+    persons = defaultdict(set)
+    for r in out:
+        persons[r.person_id].add(r.pmid)
+    assert sorted(map(sorted, persons.values())) == [[1, 3, 5, 7, 9, 11], [2, 4, 6, 8, 10, 12]]
