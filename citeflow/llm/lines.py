@@ -33,7 +33,7 @@ def _lines(docs: DataFrame, key: str, text: str, least: int) -> DataFrame:
 
 def _sketch(line: Column) -> Column:
     """The smallest hashes of the line's shingles at word starts."""
-    starts = F.regexp_extract_all(F.lower(line), F.lit(r"(?:^|\s)(?=(\S.{2,11}))"), F.lit(1))
+    starts = F.regexp_extract_all(F.lower(line), F.lit(r"(?<!\S)(?=(\S.{2,11}))"), F.lit(1))
     return F.slice(F.array_sort(F.array_distinct(F.transform(starts, lambda s: F.xxhash64(s)))), 1, len(SKETCH))
 
 
@@ -47,6 +47,16 @@ def _shingles(line: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(r"(?s)(?=(.{5}))"), F.lit(1)), lambda s: F.xxhash64(s)))
 
 
+def _alike(line: Column, other: Column, percent: int) -> Column:
+    """Whether two lines have ``percent`` % of their shingles in common."""
+    def compare(both: Column) -> Column:
+        common = F.size(F.array_intersect(both["own"], both["others"]))
+        return (100 + percent) * common >= percent * (F.size(both["own"]) + F.size(both["others"]))
+
+    # As the element of an array, each line's shingles are cut once, however often the comparison names them.
+    return F.exists(F.array(F.struct(_shingles(line).alias("own"), _shingles(other).alias("others"))), compare)
+
+
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80, least: int = 20) -> DataFrame:
     """Every line that repeats an earlier one: ``key, line_no`` and the line that stays, ``kept_id, kept_line_no``.
 
@@ -67,12 +77,10 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     pairs = written(met.select("hash", F.explode(F.array_distinct(F.array("before", "first"))).alias("other")).filter("hash != other").distinct(), "line-pairs")
 
     wanted = pairs.select(F.explode(F.array("hash", "other")).alias("hash")).distinct()
-    # Shingles are cut once for each line here, not once for each pair.
-    cut = lines.select("hash", "line").join(wanted, "hash", "left_semi").dropDuplicates(["hash"]).select("hash", _shingles(F.col("line")).alias("own"))
-    cut = written(cut, "line-shingles")
-    common = F.size(F.array_intersect("own", "others"))
-    both = pairs.join(cut, "hash").join(cut.select(F.col("hash").alias("other"), F.col("own").alias("others")), "other")
-    edges = written(both.filter(100 * common >= percent * (F.size("own") + F.size("others") - common)).select(F.col("hash").alias("src"), F.col("other").alias("dst")), "line-links")
+    # Pairs carry the lines themselves: their shingles would take several times the room.
+    texts = written(lines.select("hash", "line").join(wanted, "hash", "left_semi").dropDuplicates(["hash"]), "line-texts")
+    both = pairs.join(texts, "hash").join(texts.select(F.col("hash").alias("other"), F.col("line").alias("other_line")), "other")
+    edges = written(both.filter(_alike(F.col("line"), F.col("other_line"), percent)).select(F.col("hash").alias("src"), F.col("other").alias("dst")), "line-links")
     linked = connected_components(edges.select(F.explode(F.array("src", "dst")).alias("node")), edges).withColumnRenamed("node", "hash")
 
     repeated = distinct.join(linked, "hash", "left").filter("component is not null or n > 1").select("hash", F.coalesce("component", "hash").alias("group"))
