@@ -22,6 +22,7 @@ from citeflow.operators import report as RP
 from citeflow.operators import search as SR
 from citeflow.operators import selection as S
 from citeflow.operators import stats as ST
+from citeflow.operators import tracing as TR
 from citeflow.operators import wire as W
 from citeflow.plans import ingest as P
 from citeflow.plans import normalized as M
@@ -220,6 +221,20 @@ def revision_changes(spark: SparkSession, folder: str) -> DataFrame:
     return RP.revision_changes_from(M.fetched_rows(spark, folder, CORPUS_AS_OF))
 
 
+def author_order_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.author_order_stats(T.citation_xml(spark, folder))
+
+
+def redelivery_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return TR.redelivery_candidates(T.delivery_receipts(spark, folder))
+
+
+def trace_listed_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every ID that a daily search listed."""
+    listed = Q.parse_search_responses(T.search_responses(spark, folder))
+    return TR.trace_listed_ids(listed, T.fetch_log(spark, folder), T.citation_xml(spark, folder), T.delivery_receipts(spark, folder))
+
+
 # Article statistics -----------------------------------------------------
 
 def journal_article_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ SEARCH_RESPONSES = "search_responses"
 ID_REQUESTS = "id_requests"
 FETCH_LOG = "fetch_log"
 SEEN_INDEX = "seen_index"
+DELIVERY_RECEIPTS = "delivery_receipts"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -48,3 +49,7 @@ def fetch_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def seen_index(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, SEEN_INDEX)
+
+
+def delivery_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, DELIVERY_RECEIPTS)
