@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.operators import normalize as N
-from citeflow.operators.fetchlog import batch_ids, batch_outcomes
+from citeflow.operators.fetchlog import batch_ids, batch_outcomes, run_batches
 
 #: Stages in the order an ID passes them; each names what happened to an ID that got no further.
 OUTCOMES = ("not_requested", "fetch_failed", "not_returned", "rejected", "undelivered", "delivered")
@@ -37,9 +37,8 @@ def trace_listed_ids(listed: DataFrame, fetch_log: DataFrame, raw: DataFrame, re
     records that a listed ID was fetched for are decoded.
     """
     ids = listed.select("run_id", "as_of", "pmid").dropDuplicates(["run_id", "pmid"])
-    run_batches = fetch_log.filter(F.col("run_id").isNotNull()).select("batch_id", "run_id").distinct()
     requested = batch_ids(batch_outcomes(fetch_log)).select("batch_id", "pmid", "delivered").distinct()
-    asked = requested.join(run_batches, "batch_id").join(ids, ["run_id", "pmid"]).withColumnRenamed("delivered", "fetched")
+    asked = requested.join(run_batches(fetch_log), "batch_id").join(ids, ["run_id", "pmid"]).withColumnRenamed("delivered", "fetched")
 
     keys = ["run_id", "batch_id", "pmid"]
     returned = asked.filter("fetched").select(*keys, "as_of").join(raw, ["batch_id", "pmid"]).withColumn("row_pmid", F.col("pmid"))
