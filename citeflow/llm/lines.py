@@ -8,8 +8,11 @@ similarity of all their five-character shingles, and union-find over the
 confirmed pairs gives groups, each of which keeps its first line.
 
 Built-in expressions only. Equal lines are merged before anything is dealt by
-signature, and a band links each line to its neighbour and to the band's first
-line, never all pairs.
+signature. A band first links each line to its neighbour and to the band's
+first line, which joins most copies at little cost. In bands whose lines are
+then still in several groups, all lines of different groups are compared, in
+blocks that are dealt out evenly. The groups are thus those that comparing all
+pairs of every band would give.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from citeflow.llm.common import fresh_name, written
 from citeflow.operators.graph import connected_components
 
 SKETCH = [f"least{k}" for k in range(5)]
+BLOCK = 128  # lines of a band that are compared with as many others at a time
 
 
 def _lines(docs: DataFrame, key: str, text: str, least: int) -> DataFrame:
@@ -47,14 +51,49 @@ def _shingles(line: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(r"(?s)(?=(.{5}))"), F.lit(1)), lambda s: F.xxhash64(s)))
 
 
+def _enough(own: Column, others: Column, percent: int) -> Column:
+    """Whether two sets of shingles have ``percent`` % in common. Sets of too different sizes cannot."""
+    n, m = F.size(own), F.size(others)
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * F.size(F.array_intersect(own, others)) >= percent * (n + m))
+
+
 def _alike(line: Column, other: Column, percent: int) -> Column:
     """Whether two lines have ``percent`` % of their shingles in common."""
-    def compare(both: Column) -> Column:
-        common = F.size(F.array_intersect(both["own"], both["others"]))
-        return (100 + percent) * common >= percent * (F.size(both["own"]) + F.size(both["others"]))
-
     # As the element of an array, each line's shingles are cut once, however often the comparison names them.
-    return F.exists(F.array(F.struct(_shingles(line).alias("own"), _shingles(other).alias("others"))), compare)
+    both = F.array(F.struct(_shingles(line).alias("own"), _shingles(other).alias("others")))
+    return F.exists(both, lambda b: _enough(b["own"], b["others"], percent))
+
+
+def _missed_links(met: DataFrame, linked: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links between groups that have alike lines in one band: ``src, dst``, both labels of groups.
+
+    ``met`` has the lines of each band but for the first, which they name;
+    ``linked`` the groups so far; ``texts`` the lines. Bands of up to three
+    lines have had all their pairs compared.
+    """
+    lines = met.select("band", F.explode(F.when(F.col("place") == 2, F.array("hash", "first")).otherwise(F.array("hash"))).alias("hash"))
+    lines = lines.join(linked, "hash", "left").withColumn("component", F.coalesce("component", "hash"))
+    bands = lines.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.bit_xor(F.xxhash64("hash")).alias("members"),
+    ).filter("n > 3 and low != high")
+    # Copies share several bands: of bands with the same lines, one is enough.
+    bands = bands.groupBy("members", "n").agg(F.min("band").alias("band")).select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    crowded = lines.join(bands, "band").join(texts, "hash").withColumn("block", F.pmod(F.xxhash64("hash", "band"), "blocks").cast("int"))
+    blocks = written(crowded.groupBy("band", "blocks", "block").agg(F.collect_list(F.struct("hash", "component", "line")).alias("lines")), "line-blocks")
+
+    # Every two blocks of a band meet in a row of their own, and every block meets itself.
+    dealt = blocks.select("band", "block", "lines", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    meeting = dealt.groupBy("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(F.collect_list("lines").alias("sides"))
+    cut = F.transform("sides", lambda side: F.transform(side, lambda x: F.struct(x["hash"].alias("hash"), x["component"].alias("component"), _shingles(x["line"]).alias("shingles"))))
+
+    def compare(sides: Column) -> Column:
+        def partners(own: Column) -> Column:
+            others = F.filter(F.element_at(sides, -1), lambda x: (x["component"] != own["component"]) & _enough(own["shingles"], x["shingles"], percent))
+            return F.transform(F.array_distinct(F.transform(others, lambda x: x["component"])), lambda c: F.struct(own["component"].alias("src"), c.alias("dst")))
+
+        return F.flatten(F.transform(F.element_at(sides, 1), partners))
+
+    return meeting.select(F.explode(F.flatten(F.transform(F.array(cut), compare))).alias("link")).select("link.*").distinct()
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80, least: int = 20) -> DataFrame:
@@ -73,8 +112,10 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
 
     banded = distinct.select("hash", F.explode(F.array_distinct(_bands())).alias("band")).filter("band is not null")
     order = Window.partitionBy("band").orderBy("hash")
-    met = banded.select("hash", F.lag("hash").over(order).alias("before"), F.first("hash").over(order).alias("first")).filter("before is not null")
-    pairs = written(met.select("hash", F.explode(F.array_distinct(F.array("before", "first"))).alias("other")).filter("hash != other").distinct(), "line-pairs")
+    met = written(banded.select(
+        "band", "hash", F.lag("hash").over(order).alias("before"), F.first("hash").over(order).alias("first"), F.row_number().over(order).alias("place"),
+    ).filter("place > 1"), "line-bands")
+    pairs = written(met.select("hash", F.explode(F.array_distinct(F.array("before", "first"))).alias("other")).distinct(), "line-pairs")
 
     wanted = pairs.select(F.explode(F.array("hash", "other")).alias("hash")).distinct()
     # Pairs carry the lines themselves: their shingles would take several times the room.
@@ -83,7 +124,12 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     edges = written(both.filter(_alike(F.col("line"), F.col("other_line"), percent)).select(F.col("hash").alias("src"), F.col("other").alias("dst")), "line-links")
     linked = connected_components(edges.select(F.explode(F.array("src", "dst")).alias("node")), edges).withColumnRenamed("node", "hash")
 
-    repeated = distinct.join(linked, "hash", "left").filter("component is not null or n > 1").select("hash", F.coalesce("component", "hash").alias("group"))
+    links = written(_missed_links(met, linked, texts, percent), "group-links")
+    merged = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links).select(F.col("node").alias("component"), F.col("component").alias("merged"))
+
+    known = distinct.select("hash", "n").join(linked, "hash", "left").withColumn("in_group", F.col("component").isNotNull())
+    grouped = known.withColumn("component", F.coalesce("component", "hash")).join(merged, "component", "left")
+    repeated = grouped.filter("in_group or merged is not null or n > 1").select("hash", F.coalesce("merged", "component").alias("group"))
     places = written(lines.select("id", "line_no", "hash").join(repeated, "hash").select("id", "line_no", "group"), "line-places")
     first = places.groupBy("group").agg(F.min(F.struct("id", "line_no")).alias("kept"))
     return places.join(first, "group").filter(~F.struct("id", "line_no").eqNullSafe(F.col("kept"))).select(

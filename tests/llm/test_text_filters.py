@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from collections import Counter
 
 import pytest
 
@@ -132,3 +133,21 @@ def test_nearly_equal_lines_are_found(spark):
     found = {(r["kept_id"], r["doc_id"]) for r in lines.repeated_lines(_docs(spark, texts)).collect()}
     assert found <= {(k, k + 1) for k in range(0, len(texts), 2)}
     assert len(found) >= 0.95 * len(texts) / 2
+
+
+def test_variants_of_one_line_form_one_group(spark):
+    draw = random.Random(3)
+    base = "".join(draw.choice("abcdefghij    ") for _ in range(300))
+    texts = []
+    for _ in range(400):  # each is close to the base, but hardly any to each other
+        changed = list(base)
+        for k in draw.sample(range(300), 6):
+            changed[k] = "Z"
+        texts.append("".join(changed))
+    shingles = lambda line: {line[k:k + 5] for k in range(len(line) - 4)}
+    own = shingles(base)
+    close = {k for k, line in enumerate(texts) if len(own & shingles(line)) >= 0.8 * len(own | shingles(line))}
+    rows = lines.repeated_lines(_docs(spark, [*texts, base])).collect()
+    groups = {r["doc_id"]: r["kept_id"] for r in rows}
+    largest = max(Counter(groups.values()).values())
+    assert len(close) > 150 and largest > 0.5 * len(close)
