@@ -1,7 +1,7 @@
 """Removing lines that repeat across documents, exactly or nearly.
 
-A line's signature comes from its character shingles: twelve characters from
-each word start, hashed, of which the smallest five are a MinHash sketch. Any
+A line's signature comes from its character shingles: eight characters from
+every position, hashed, of which the smallest five are a MinHash sketch. Any
 three of these five make a band, so two lines that share three of their
 smallest hashes become candidates. Candidates are checked by the exact Jaccard
 similarity of all their five-character shingles, and union-find over the
@@ -36,14 +36,14 @@ def _lines(docs: DataFrame, key: str, text: str, least: int) -> DataFrame:
 
 
 def _sketch(line: Column) -> Column:
-    """The smallest hashes of the line's shingles at word starts."""
-    starts = F.regexp_extract_all(F.lower(line), F.lit(r"(?<!\S)(?=(\S.{2,11}))"), F.lit(1))
-    return F.slice(F.array_sort(F.array_distinct(F.transform(starts, lambda s: F.xxhash64(s)))), 1, len(SKETCH))
+    """The smallest hashes of the line's runs of eight characters. Its last runs are shorter, down to five."""
+    runs = F.regexp_extract_all(line, F.lit(r"(?s)(?=(.{5,8}))"), F.lit(1))
+    return F.slice(F.sort_array(F.array_distinct(F.transform(runs, lambda s: F.xxhash64(s)))), 1, len(SKETCH))
 
 
 def _bands() -> Column:
-    """A hash of every three of a sketch's hashes. A line with fewer has one band of what it has."""
-    return F.array(*[F.when(F.col(c).isNotNull() | F.lit(c == SKETCH[2]), F.xxhash64(a, b, c)) for a, b, c in combinations(SKETCH, 3)])
+    """A hash of every three of a sketch's hashes. A line with fewer has one band of what it has, if anything."""
+    return F.array(*[F.when(F.col(c).isNotNull() | (F.lit(c == SKETCH[2]) & F.col(SKETCH[0]).isNotNull()), F.xxhash64(a, b, c)) for a, b, c in combinations(SKETCH, 3)])
 
 
 def _shingles(line: Column) -> Column:
@@ -107,7 +107,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     gives no rows.
     """
     lines = _lines(docs, key, text, least)
-    signed = lines.select("hash", _sketch(F.col("line")).alias("sketch")).select("hash", *[F.get("sketch", F.lit(k)).alias(c) for k, c in enumerate(SKETCH)])
+    # Taken apart by inline(), a sketch is made once and not for each of its columns.
+    apart = F.transform(F.array(_sketch(F.col("line"))), lambda s: F.struct(*[F.get(s, F.lit(k)).alias(c) for k, c in enumerate(SKETCH)]))
+    signed = lines.select("hash", F.inline(apart))
     distinct = written(signed.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), *[F.min(c).alias(c) for c in SKETCH]), "distinct-lines")
 
     banded = distinct.select("hash", F.explode(F.array_distinct(_bands())).alias("band")).filter("band is not null")

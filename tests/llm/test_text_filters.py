@@ -151,3 +151,13 @@ def test_variants_of_one_line_form_one_group(spark):
     groups = {r["doc_id"]: r["kept_id"] for r in rows}
     largest = max(Counter(groups.values()).values())
     assert len(close) > 150 and largest > 0.5 * len(close)
+
+
+def test_lines_without_spaces_are_compared_whole(spark):
+    draw = random.Random(7)
+    texts = []
+    for _ in range(40):
+        line = "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(120))
+        texts += [line, "前" + line[1:]]
+    found = {(r["kept_id"], r["doc_id"]) for r in lines.repeated_lines(_docs(spark, texts)).collect()}
+    assert found <= {(k, k + 1) for k in range(0, len(texts), 2)} and len(found) >= 38
