@@ -29,10 +29,10 @@ SKETCH = [f"least{k}" for k in range(5)]
 BLOCK = 128  # lines of a band that are compared with as many others at a time
 
 
-def _lines(docs: DataFrame, key: str, text: str, least: int) -> DataFrame:
-    """``id, line_no, line, hash`` of every line with at least ``least`` characters."""
+def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``id, line_no, line, hash`` of every line with a letter or digit."""
     found = docs.select(F.col(key).alias("id"), F.posexplode(F.split(F.col(text), "\n")).alias("line_no", "line"))
-    return found.filter(F.length(F.trim("line")) >= least).withColumn("hash", F.xxhash64("line"))
+    return found.filter(F.col("line").rlike(r"[\p{L}\p{N}]")).withColumn("hash", F.xxhash64("line"))
 
 
 def _sketch(line: Column) -> Column:
@@ -96,17 +96,17 @@ def _missed_links(met: DataFrame, linked: DataFrame, texts: DataFrame, percent:
     return meeting.select(F.explode(F.flatten(F.transform(F.array(cut), compare))).alias("link")).select("link.*").distinct()
 
 
-def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80, least: int = 20) -> DataFrame:
+def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """Every line that repeats an earlier one: ``key, line_no`` and the line that stays, ``kept_id, kept_line_no``.
 
     Lines repeat each other if they are equal or have ``percent`` % of their
     shingles in common, also by way of other lines. The first by ID and line
-    number stays. Lines with fewer than ``least`` characters are left alone:
-    a bracket or a "Yes." repeats without being a copy. Null and empty texts
-    have no such lines. Repeated rows count as one document. An empty table
+    number stays. Short lines count like long ones. Only lines without a letter
+    or digit are left alone: a bracket repeats without being a copy. Null and
+    empty texts have no lines. Repeated rows count as one document. An empty table
     gives no rows.
     """
-    lines = _lines(docs, key, text, least)
+    lines = _lines(docs, key, text)
     # Taken apart by inline(), a sketch is made once and not for each of its columns.
     apart = F.transform(F.array(_sketch(F.col("line"))), lambda s: F.struct(*[F.get(s, F.lit(k)).alias(c) for k, c in enumerate(SKETCH)]))
     signed = lines.select("hash", F.inline(apart))
@@ -139,10 +139,10 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     )
 
 
-def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80, least: int = 20) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` finds. A document that loses all its words that way goes."""
     other, cut = fresh_name(docs, "cut_id"), fresh_name(docs, "cut_lines")
-    gone = repeated_lines(docs, key, text, percent, least).groupBy(F.col(key).alias(other)).agg(F.collect_set("line_no").alias(cut))
+    gone = repeated_lines(docs, key, text, percent).groupBy(F.col(key).alias(other)).agg(F.collect_set("line_no").alias(cut))
     kept = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda line, k: ~F.array_contains(F.col(cut), k)), "\n")
     joined = docs.join(gone, F.col(key).eqNullSafe(F.col(other)), "left")
     return joined.withColumn(text, F.when(F.col(cut).isNull(), F.col(text)).otherwise(kept)).filter(

@@ -153,6 +153,11 @@ def test_variants_of_one_line_form_one_group(spark):
     assert len(close) > 150 and largest > 0.5 * len(close)
 
 
+def test_short_lines_repeat_too(spark):
+    texts = ["Yes.\nA line that is long enough to be told apart\n}", "Yes.\nA line that is long enough to be told apart", "No.\n}"]
+    assert {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(_docs(spark, texts)).collect()} == {0: texts[0], 2: texts[2]}
+
+
 def test_lines_without_spaces_are_compared_whole(spark):
     draw = random.Random(7)
     texts = []
