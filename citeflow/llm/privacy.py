@@ -79,16 +79,17 @@ def _beside(text: str, spans: list[tuple[int, int, int]], reach: int) -> Iterato
 
 
 def find_personal_data(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", reach: int = 5, contexts: int = 3, disclosure: float = 0.9,
+    docs: DataFrame, key: str = "doc_id", text: str = "text", reach: int = 5, disclosure: float = 0.9,
 ) -> DataFrame:
     """``key, spans``: an array of ``start, kind, end, label`` in order, in code points, end exclusive.
 
     Labels are those of ``KINDS`` and ``term``. A term is marked beside an
-    entity if it stands within ``reach`` words of it in ``contexts`` different
-    surroundings or more (copies of a text count once) and gives away at least
+    entity if it stands within ``reach`` words of it and gives away at least
     the share ``disclosure`` of the entity's information,
     ``log(P(entity | term) / P(entity)) / -log P(entity)``, where ``P(entity)``
-    is the chance that a word stands beside the entity. All documents count.
+    is the chance that a word stands beside the entity. ``P(entity | term)`` is
+    smoothed by half a count for and against, so one sighting is weaker evidence
+    than many; copies of the same surroundings count once. All documents count.
 
     Null and empty texts have no spans. Repeated rows each get theirs. Other
     columns are ignored.
@@ -109,12 +110,13 @@ def find_personal_data(
 
     found = written(docs.select(F.col(key).alias("id"), read(F.col(text)).alias("found")).withColumn("row", F.monotonically_increasing_id()), "personal-data")
     near = found.select("row", F.explode("found.near").alias("n")).select("row", "n.*")
-    pairs = near.groupBy("term", "entity").agg(F.count(F.lit(1)).alias("together"), F.count_distinct("context").alias("contexts")).filter(F.col("contexts") >= contexts)
+    pairs = near.groupBy("term", "entity").agg(F.count(F.lit(1)).alias("together"), F.count_distinct("context").alias("contexts"))
     entities = found.select(F.explode("found.near.entity").alias("entity")).groupBy("entity").agg(F.count(F.lit(1)).alias("beside"))
     terms = written(word_counts(docs.select(text), lambda t: [_term(w) for w in folded_words(t)]).withColumnRenamed("word", "term"), "term-counts")
     total = terms.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     share = F.col("beside") / F.lit(float(total + 1))  # of all words, those beside the entity
-    given = 1 - F.log(F.least(F.lit(1.0), F.col("together") / F.col("n"))) / F.log(share)
+    seen = F.col("contexts") * F.greatest(F.lit(1.0), F.col("n") / F.col("together"))  # the term's occurrences, copies once
+    given = 1 - F.log((F.col("contexts") + 0.5) / (seen + 1)) / F.log(share)
     telling = pairs.join(terms, "term").join(entities, "entity").filter(given >= disclosure).select("term", "entity")
     marked = near.join(telling, ["term", "entity"]).groupBy("row").agg(
         F.collect_set(F.struct("start", F.lit(len(KINDS)).alias("kind"), "end", F.lit("term").alias("label"))).alias("terms")

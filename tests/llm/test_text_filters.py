@@ -166,3 +166,11 @@ def test_lines_without_spaces_are_compared_whole(spark):
         texts += [line, "前" + line[1:]]
     found = {(r["kept_id"], r["doc_id"]) for r in lines.repeated_lines(_docs(spark, texts)).collect()}
     assert found <= {(k, k + 1) for k in range(0, len(texts), 2)} and len(found) >= 38
+
+
+def test_names_seen_once_or_twice_are_marked(spark):
+    # Names and addresses are made up for the test.
+    texts = ["ask Quimbly at q@example.org", "ask Vandrosk at v@example.org", "the week Vandrosk and v@example.org"]
+    texts += ["ask at the week and so on " * 40] * 5
+    found = {r["doc_id"]: {texts[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"] if s["label"] == "term"} for r in privacy.find_personal_data(_docs(spark, texts)).collect()}
+    assert found == {0: {"Quimbly"}, 1: {"Vandrosk"}, 2: {"Vandrosk"}} | {k: set() for k in range(3, 8)}
