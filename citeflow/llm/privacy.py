@@ -5,14 +5,16 @@ patterns. Removing them isn't enough where words beside them point to the same
 person. How much a term discloses of an entity is estimated from the corpus:
 the pointwise mutual information of the two, compared with the information
 that the entity itself carries. A term for which nearly all of it is given
-away is marked as well, or replaced by a general label.
+away is marked as well, wherever it stands, or replaced by a general label.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 DIGIT = re.compile(r"[0-9]")
 EDGES = b".,;:!?()[]{}<>\"'|*#"
+SLOTS = 1 << 22  # a bitmap of this size says which words may be telling terms
+SPANS = "array<struct<start:bigint,kind:int,end:bigint,label:string>>"
 
 
 def luhn(digits: str) -> bool:
@@ -58,8 +62,8 @@ def _term(word: bytes) -> bytes:
     return word.strip(EDGES)
 
 
-def _beside(text: str, spans: list[tuple[int, int, int]], reach: int) -> Iterator[tuple[bytes, str, str, int, int]]:
-    """The terms at most ``reach`` words from a span: term, entity, the words around it, start, end."""
+def _beside(text: str, spans: list[tuple[int, int, int]], reach: int) -> Iterator[tuple[bytes, str, str]]:
+    """The terms at most ``reach`` words from a span: term, entity, the words around it."""
     found = list(WORDS.finditer(text))
     at = 0
     for start, _, end in spans:
@@ -72,10 +76,67 @@ def _beside(text: str, spans: list[tuple[int, int, int]], reach: int) -> Iterato
         context = " ".join(m[0] for m in near)
         for m in near:
             term = _term(m[0].encode().lower())
-            free = all(m.end() <= s or e <= m.start() for s, _, e in spans)
-            if free and len(term.decode()) > 2:
-                skip = len(m[0].encode()) - len(m[0].encode().lstrip(EDGES))
-                yield term, text[start:end].lower(), context, m.start() + skip, m.start() + skip + len(term.decode())
+            if len(term.decode()) > 2 and all(m.end() <= s or e <= m.start() for s, _, e in spans):
+                yield term, text[start:end].lower(), context
+
+
+def _standing(text: str, spans: list[tuple[int, int, int]], slots: np.ndarray) -> Iterator[tuple[bytes, int, int]]:
+    """The words outside the spans whose slot is taken: term, start, end."""
+    wanted = {w for w in set(folded_words(text)) if slots[zlib.crc32(_term(w)) % SLOTS]}
+    for m in WORDS.finditer(text) if wanted else ():
+        word = m[0].encode()
+        if word.lower() in wanted and all(m.end() <= s or e <= m.start() for s, _, e in spans):
+            term, start = _term(word.lower()), m.start() + len(word) - len(word.lstrip(EDGES))
+            yield term, start, start + len(term.decode())
+
+
+def _telling_terms(docs: DataFrame, text: str, reach: int, disclosure: float) -> DataFrame:
+    """The terms that give away an entity: ``term``."""
+    @F.arrow_udf("array<struct<term:binary,entity:string,context:string>>")
+    def read(texts: pa.Array) -> pa.Array:
+        rows = []
+        for t in texts:
+            body = t.as_py()
+            spans = personal_spans(body)
+            rows.append([dict(zip(("term", "entity", "context"), x, strict=True)) for x in _beside(body, spans, reach)] if spans else [])
+        return pa.array(rows, pa.list_(pa.struct([("term", pa.binary()), ("entity", pa.string()), ("context", pa.string())])))
+
+    near = written(docs.select(F.explode(read(F.col(text))).alias("n")).select("n.*"), "near-terms")
+    pairs = near.groupBy("term", "entity").agg(F.count(F.lit(1)).alias("together"), F.count_distinct("context").alias("contexts"))
+    entities = near.groupBy("entity").agg(F.count(F.lit(1)).alias("beside"))
+    terms = written(word_counts(docs.select(text), lambda t: [_term(w) for w in folded_words(t)]).withColumnRenamed("word", "term"), "term-counts")
+    total = terms.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    share = F.col("beside") / F.lit(float(total + 1))  # of all words, those beside the entity
+    seen = F.col("contexts") * F.greatest(F.lit(1.0), F.col("n") / F.col("together"))  # the term's occurrences, copies once
+    given = 1 - F.log((F.col("contexts") + 0.5) / (seen + 1)) / F.log(share)
+    return written(pairs.join(terms, "term").join(entities, "entity").filter(given >= disclosure).select("term").distinct(), "telling-terms")
+
+
+def _marked(docs: DataFrame, columns: list[str], text: str, reach: int, disclosure: float) -> DataFrame:
+    """``doc, spans``: the named columns of every row as a struct, and its spans."""
+    telling = _telling_terms(docs, text, reach, disclosure)
+    slots = np.zeros(SLOTS, bool)
+    slots[[r[0] for r in telling.select(F.crc32("term") % SLOTS).distinct().collect()]] = True
+    shared = docs.sparkSession.sparkContext.broadcast(slots)
+
+    @F.arrow_udf(f"struct<spans:{SPANS},words:array<struct<term:binary,start:bigint,end:bigint>>>")
+    def read(texts: pa.Array) -> pa.Array:
+        rows = []
+        for t in texts:
+            body = t.as_py() or ""
+            spans = personal_spans(body)
+            words = [dict(zip(("term", "start", "end"), x, strict=True)) for x in _standing(body, spans, shared.value)]
+            rows.append({"spans": [{"start": s, "kind": k, "end": e, "label": KINDS[k]} for s, k, e in spans], "words": words})
+        span = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("label", pa.string())])
+        word = pa.struct([("term", pa.binary()), ("start", pa.int64()), ("end", pa.int64())])
+        return pa.array(rows, pa.struct([("spans", pa.list_(span)), ("words", pa.list_(word))]))
+
+    doc = F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc")
+    found = written(docs.select(doc, read(F.col(text)).alias("found")).withColumn("row", F.monotonically_increasing_id()), "personal-data")
+    # Two words can share a slot, so the terms themselves decide.
+    words = found.select("row", F.explode("found.words").alias("w")).select("row", "w.*").join(telling, "term", "left_semi")
+    terms = words.groupBy("row").agg(F.collect_list(F.struct("start", F.lit(len(KINDS)).alias("kind"), "end", F.lit("term").alias("label"))).alias("terms"))
+    return found.join(terms, "row", "left").select("doc", F.array_sort(F.concat("found.spans", F.coalesce("terms", F.array().cast(SPANS)))).alias("spans"))
 
 
 def find_personal_data(
@@ -83,9 +144,9 @@ def find_personal_data(
 ) -> DataFrame:
     """``key, spans``: an array of ``start, kind, end, label`` in order, in code points, end exclusive.
 
-    Labels are those of ``KINDS`` and ``term``. A term is marked beside an
-    entity if it stands within ``reach`` words of it and gives away at least
-    the share ``disclosure`` of the entity's information,
+    Labels are those of ``KINDS`` and ``term``. A term is marked in all
+    documents, wherever it stands, if it is found within ``reach`` words of an
+    entity and gives away at least the share ``disclosure`` of the entity's information,
     ``log(P(entity | term) / P(entity)) / -log P(entity)``, where ``P(entity)``
     is the chance that a word stands beside the entity. ``P(entity | term)`` is
     smoothed by half a count for and against, so one sighting is weaker evidence
@@ -94,33 +155,25 @@ def find_personal_data(
     Null and empty texts have no spans. Repeated rows each get theirs. Other
     columns are ignored.
     """
-    kind = "array<struct<start:bigint,kind:int,end:bigint,label:string>>"
+    return _marked(docs, [key], text, reach, disclosure).select(F.col("doc")[key].alias(key), "spans")
 
-    @F.arrow_udf(f"struct<spans:{kind},near:array<struct<term:binary,entity:string,context:string,start:bigint,end:bigint>>>")
-    def read(texts: pa.Array) -> pa.Array:
-        rows = []
-        for t in texts:
-            body = t.as_py()
-            spans = personal_spans(body)
-            near = [dict(zip(("term", "entity", "context", "start", "end"), x, strict=True)) for x in _beside(body, spans, reach)] if spans else []
-            rows.append({"spans": [{"start": s, "kind": k, "end": e, "label": KINDS[k]} for s, k, e in spans], "near": near})
-        span = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("label", pa.string())])
-        beside = pa.struct([("term", pa.binary()), ("entity", pa.string()), ("context", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-        return pa.array(rows, pa.struct([("spans", pa.list_(span)), ("near", pa.list_(beside))]))
 
-    found = written(docs.select(F.col(key).alias("id"), read(F.col(text)).alias("found")).withColumn("row", F.monotonically_increasing_id()), "personal-data")
-    near = found.select("row", F.explode("found.near").alias("n")).select("row", "n.*")
-    pairs = near.groupBy("term", "entity").agg(F.count(F.lit(1)).alias("together"), F.count_distinct("context").alias("contexts"))
-    entities = found.select(F.explode("found.near.entity").alias("entity")).groupBy("entity").agg(F.count(F.lit(1)).alias("beside"))
-    terms = written(word_counts(docs.select(text), lambda t: [_term(w) for w in folded_words(t)]).withColumnRenamed("word", "term"), "term-counts")
-    total = terms.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    share = F.col("beside") / F.lit(float(total + 1))  # of all words, those beside the entity
-    seen = F.col("contexts") * F.greatest(F.lit(1.0), F.col("n") / F.col("together"))  # the term's occurrences, copies once
-    given = 1 - F.log((F.col("contexts") + 0.5) / (seen + 1)) / F.log(share)
-    telling = pairs.join(terms, "term").join(entities, "entity").filter(given >= disclosure).select("term", "entity")
-    marked = near.join(telling, ["term", "entity"]).groupBy("row").agg(
-        F.collect_set(F.struct("start", F.lit(len(KINDS)).alias("kind"), "end", F.lit("term").alias("label"))).alias("terms")
-    )
-    return found.join(marked, "row", "left").select(
-        F.col("id").alias(key), F.array_sort(F.concat("found.spans", F.coalesce("terms", F.array().cast(kind)))).alias("spans")
-    )
+def remove_personal_data(docs: DataFrame, text: str = "text", general: bool = True, reach: int = 5, disclosure: float = 0.9) -> DataFrame:
+    """``docs`` with every span of ``find_personal_data`` replaced by its label, as in ``[email]``, or taken out if not ``general``.
+
+    Overlapping spans become one, with the first one's label.
+    """
+    @F.arrow_udf("string")
+    def clean(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = []
+        for t, marked in zip(texts, spans, strict=True):
+            body, parts, at = t.as_py(), [], 0
+            for s in marked.as_py() if body else ():
+                if s["start"] >= at:
+                    parts += [body[at:s["start"]], f"[{s['label']}]" if general else ""]
+                at = max(at, s["end"])
+            rows.append("".join([*parts, body[at:]]) if body else body)
+        return pa.array(rows, pa.string())
+
+    found = _marked(docs, docs.columns, text, reach, disclosure)
+    return found.select(*[clean(F.col("doc")[c], F.col("spans")).alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns])

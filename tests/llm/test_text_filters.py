@@ -174,3 +174,11 @@ def test_names_seen_once_or_twice_are_marked(spark):
     texts += ["ask at the week and so on " * 40] * 5
     found = {r["doc_id"]: {texts[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"] if s["label"] == "term"} for r in privacy.find_personal_data(_docs(spark, texts)).collect()}
     assert found == {0: {"Quimbly"}, 1: {"Vandrosk"}, 2: {"Vandrosk"}} | {k: set() for k in range(3, 8)}
+
+
+def test_telling_terms_are_marked_and_removed_everywhere(spark):
+    # The name and address are made up for the test.
+    texts = ["ask Quimbly at q@example.org", "see Quimbly (q@example.org)", "then (Quimbly) left", None, *["ask at the see then left " * 40] * 5]
+    docs = _docs(spark, texts)
+    assert {r["doc_id"]: r["text"] for r in privacy.remove_personal_data(docs).collect()} == dict(enumerate(["ask [term] at [email]", "see [term] ([email])", "then ([term]) left", *texts[3:]]))
+    assert "then () left" in {r["text"] for r in privacy.remove_personal_data(docs, general=False).collect()}
