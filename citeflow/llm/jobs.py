@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeflow.llm import bpe, classes, language, lines, mixing, near_duplicates, nearest, privacy, quality, urls
+from citeflow.llm import bpe, classes, language, lines, mixing, near_duplicates, nearest, privacy, quality, token_counts, urls
 from citeflow.llm.common import id_fold
 from citeflow.session import ship_package
 from citeflow.sources.tables import read_table
@@ -77,6 +77,12 @@ def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = N
     return bpe.token_digests(read_table(spark, folder, "documents"), bpe.vocabulary(vocabulary))
 
 
+def document_token_counts(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has over 512 tokens."""
+    ship_package(spark)
+    return token_counts.count_tokens(read_table(spark, folder, "documents"), bpe.vocabulary(vocabulary))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     ship_package(spark)
