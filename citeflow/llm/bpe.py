@@ -23,18 +23,23 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from collections.abc import Iterator
 from hashlib import sha256
+from itertools import accumulate
 
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+
+from citeflow.llm.common import small_batches
 
 #: How byte-level vocabularies split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NEVER = 1 << 40
 #: Encodings that a Python process remembers of each kind, and the longest of their texts in characters.
-REMEMBERED, REMEMBERED_CHARS = 500_000, 64
+REMEMBERED, REMEMBERED_CHARS = 150_000, 64
 
 
 def _bytes_of_symbols() -> dict[str, int]:
@@ -199,22 +204,25 @@ def vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
-def encoded(docs: DataFrame, text: Column, spec: str) -> Column:
-    """A struct column ``ids`` (array of int) and ``decoded`` (the text read back from them). A null text has no IDs."""
+def encoded(docs: DataFrame, key: list[str], spec: str, text: str = "text") -> DataFrame:
+    """The columns ``key`` and ``ids``, the token IDs of each text (array of int). A null text has no IDs.
+
+    Few texts at a time pass through a Python process, so its memory doesn't
+    depend on how many rows a task has.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 
-    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = automaton(shared.value)
-        packed = [tokens.encode(t.as_py()) for t in texts]
-        ends = [0]
-        for ids in packed:
-            ends.append(ends[-1] + len(ids) // 4)
-        flat = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(packed))])
-        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
-        return pa.StructArray.from_arrays([ids, pa.array([tokens.decode(p).decode() for p in packed])], names=["ids", "decoded"])
-
-    return encode(text)
+        for batch in small_batches(batches, 128):
+            packed = [tokens.encode(t.as_py()) for t in batch.column(len(key))]
+            ends = list(accumulate((len(ids) // 4 for ids in packed), initial=0))
+            flat = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(packed))])
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(key)], ids], names=[*key, "ids"])
+
+    rows = docs.select(*key, text)
+    return rows.mapInArrow(encode, StructType([*rows.schema.fields[:len(key)], StructField("ids", ArrayType(IntegerType()))]))
 
 
 def token_digests(docs: DataFrame, spec: str, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -1,9 +1,9 @@
 """Removing lines that repeat across documents, exactly or nearly.
 
 A line's signature comes from its character shingles: eight characters from
-every position, hashed, of which the smallest five are a MinHash sketch. Any
-three of these five make a band, so two lines that share three of their
-smallest hashes become candidates. Candidates are checked by the exact Jaccard
+every position, hashed. Five reorderings of the hashes each give their smallest
+one, which makes a MinHash sketch. Any three of these five make a band, so two
+lines that share three of their smallest hashes become candidates. Candidates are checked by the exact Jaccard
 similarity of all their five-character shingles, and union-find over the
 confirmed pairs gives groups, each of which keeps its first line.
 
@@ -35,15 +35,23 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     return found.filter(F.col("line").rlike(r"[\p{L}\p{N}]")).withColumn("hash", F.xxhash64("line"))
 
 
-def _sketch(line: Column) -> Column:
-    """The smallest hashes of the line's runs of eight characters. Its last runs are shorter, down to five."""
-    runs = F.regexp_extract_all(line, F.lit(r"(?s)(?=(.{5,8}))"), F.lit(1))
-    return F.slice(F.sort_array(F.array_distinct(F.transform(runs, lambda s: F.xxhash64(s)))), 1, len(SKETCH))
+def _signed(lines: DataFrame) -> DataFrame:
+    """``hash, n`` and the sketch of every distinct line, which stands ``n`` times in all texts.
+
+    In UTF-16 a character has two bytes (rare ones four), so a shingle is 16
+    bytes from an even place. With a row for each shingle Spark compiles the
+    loop, which takes a fourth of the time that array functions need.
+    """
+    units = lines.select("hash", F.encode("line", "UTF-16BE").alias("units"))
+    places = F.explode(F.sequence(F.lit(1), F.greatest(F.length("units") - 15, F.lit(1)), F.lit(2)))
+    shingles = units.select("hash", "units", places.alias("place")).select("hash", "place", F.xxhash64(F.substring(F.col("units"), F.col("place"), F.lit(16))).alias("shingle"))
+    least = [F.min(F.col("shingle").bitwiseXOR(F.xxhash64(F.lit(k)))).alias(c) for k, c in enumerate(SKETCH)]
+    return shingles.groupBy("hash").agg(F.count_if(F.col("place") == 1).alias("n"), *least)
 
 
 def _bands() -> Column:
-    """A hash of every three of a sketch's hashes. A line with fewer has one band of what it has, if anything."""
-    return F.array(*[F.when(F.col(c).isNotNull() | (F.lit(c == SKETCH[2]) & F.col(SKETCH[0]).isNotNull()), F.xxhash64(a, b, c)) for a, b, c in combinations(SKETCH, 3)])
+    """A hash of every three of a sketch's hashes."""
+    return F.array(*[F.xxhash64(F.lit(k), *three) for k, three in enumerate(combinations(SKETCH, 3))])
 
 
 def _shingles(line: Column) -> Column:
@@ -107,12 +115,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     gives no rows.
     """
     lines = _lines(docs, key, text)
-    # Taken apart by inline(), a sketch is made once and not for each of its columns.
-    apart = F.transform(F.array(_sketch(F.col("line"))), lambda s: F.struct(*[F.get(s, F.lit(k)).alias(c) for k, c in enumerate(SKETCH)]))
-    signed = lines.select("hash", F.inline(apart))
-    distinct = written(signed.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), *[F.min(c).alias(c) for c in SKETCH]), "distinct-lines")
+    distinct = written(_signed(lines), "distinct-lines")
 
-    banded = distinct.select("hash", F.explode(F.array_distinct(_bands())).alias("band")).filter("band is not null")
+    banded = distinct.select("hash", F.explode(_bands()).alias("band"))
     order = Window.partitionBy("band").orderBy("hash")
     met = written(banded.select(
         "band", "hash", F.lag("hash").over(order).alias("before"), F.first("hash").over(order).alias("first"), F.row_number().over(order).alias("place"),
