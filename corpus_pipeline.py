@@ -42,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token IDs of every document: ``doc_id, source, n_tokens, ids``."""
     ship_package(spark)
-    found = docs.select("doc_id", "source", bpe.encoded(docs, F.col("text"), bpe.vocabulary()).alias("tokens"))
-    return found.select("doc_id", "source", F.size("tokens.ids").alias("n_tokens"), "tokens.ids")
+    found = bpe.encoded(docs, ["doc_id", "source"], bpe.vocabulary())
+    return found.select("doc_id", "source", F.size("ids").alias("n_tokens"), "ids")
 
 
 STAGES = [
