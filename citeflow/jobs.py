@@ -58,6 +58,17 @@ def ingest_from_search_responses(spark: SparkSession, folder: str) -> DataFrame:
     return P.ingest_from_search_responses(T.search_responses(spark, folder), T.citation_xml(spark, folder))
 
 
+def remote_daily_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The connected daily run, with the search and fetch services answered by recorded traffic and a dry delivery."""
+    from citeflow.plans import remote
+    from citeflow.sinks.delivery import AcceptAll
+    from citeflow.sources import services
+
+    searches, answers = T.search_responses(spark, folder), T.fetch_responses(spark, folder)
+    runs = searches.select("run_id", "as_of").join(answers.select("run_id").distinct(), "run_id", "left_semi")
+    return remote.run_remote(spark, runs, services.recorded_search(searches), services.recorded_fetch(answers), AcceptAll, new_run_dir(spark, "remote-run"))
+
+
 def backfill_requests(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "backfill")
     done = P.run_backfill(spark, T.id_requests(spark, folder), T.citation_xml(spark, folder), out, CORPUS_AS_OF)
@@ -71,6 +82,15 @@ def backfill_skip_seen(spark: SparkSession, folder: str) -> DataFrame:
     return done.select("request_id", "first_pos", "pmid", "title", "abstract")
 
 
+def backfill_date_range(spark: SparkSession, folder: str, max_ids: int = 50000) -> DataFrame:
+    """Every article published up to the corpus date, found by searches of limited length."""
+    from citeflow.plans import date_range as DR
+
+    out = new_run_dir(spark, "date-range")
+    search = DR.CatalogSearch(T.catalog(spark, folder), max_ids, f"{out}/days")
+    return DR.backfill_date_range(spark, search, T.citation_xml(spark, folder), f"{out}/backfill", "1900-01-01", CORPUS_AS_OF)
+
+
 # Sources and selections --------------------------------------------------
 
 def parse_search_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,6 +339,31 @@ def archive_articles(spark: SparkSession, folder: str, run_id: str = "r1") -> Da
     return A.read_archive(spark, out, run_id)
 
 
+def archive_manifest(spark: SparkSession, folder: str, size: int = 1000) -> DataFrame:
+    """Archive the complete articles by the run that fetched them, and list the archive's files."""
+    from citeflow.sinks import archive as A
+
+    out = new_run_dir(spark, "archive-by-run")
+    articles = N.filter_complete(M.current_articles(spark, folder, CORPUS_AS_OF))
+    docs = articles.select("batch_id", "pmid", W.wire_document(CORPUS_AS_OF).alias("doc"))
+    runs = T.fetch_log(spark, folder).groupBy("batch_id").agg(F.min("run_id").alias("run_id"))
+    A.archive_runs(docs.join(runs, "batch_id", "left").select("run_id", "pmid", "doc"), out, size)
+    A.archive_faults(spark, spark.read.parquet(f"{out}/sorted"), out).write.mode("errorifexists").parquet(f"{out}/faults")
+    return A.manifest(spark, out)
+
+
+def refresh_stale_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the indexed articles that were revised after they were indexed."""
+    from citeflow.plans import refresh
+    from citeflow.sinks import parted
+
+    run = new_run_dir(spark, "refresh")
+    entries = T.seen_index(spark, folder).filter("pmid is not null").groupBy("pmid").agg(F.max("indexed_at").alias("indexed_at"))
+    empty = spark.createDataFrame([], refresh.INDEX_SCHEMA)
+    parted.replace_rows(spark, empty.unionByName(entries, allowMissingColumns=True), f"{run}/index")
+    return refresh.refresh_index(spark, f"{run}/index", T.citation_xml(spark, folder), f"{run}/stale", CORPUS_AS_OF)
+
+
 def index_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Append every complete fetched row to a year-partitioned index table and read it back."""
     from citeflow.sinks import index as IX
@@ -336,14 +381,8 @@ def upsert_article_index(spark: SparkSession, folder: str) -> DataFrame:
     return IX.merge_into_keyed(spark, complete_rows(spark, folder), root).select(*IX.KEYED_COLUMNS)
 
 
-def _drop_folder_transport(folder: str):
-    from citeflow.sinks import delivery as D
-
-    return lambda: D.FolderTransport(folder)
-
-
 def deliver_articles(spark: SparkSession, folder: str) -> DataFrame:
-    """Deliver each fetch batch's complete articles as one payload (to a drop folder) and return the payloads."""
+    """Dry run of delivering each fetch batch's complete articles as one payload; returns the payloads."""
     from citeflow.sinks import delivery as D
 
     run = new_run_dir(spark, "deliver")
@@ -351,12 +390,12 @@ def deliver_articles(spark: SparkSession, folder: str) -> DataFrame:
     payloads_path = os.path.join(run, "payloads")
     W.pack_payloads(docs, "batch_id", ("pmid",)).write.mode("errorifexists").parquet(payloads_path)
     payloads = spark.read.parquet(payloads_path)
-    D.deliver(payloads, _drop_folder_transport(os.path.join(run, "outbox")), os.path.join(run, "receipts"))
+    D.deliver(payloads, D.AcceptAll, os.path.join(run, "receipts"))
     return payloads
 
 
 def one_by_one_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """Deliver each complete article alone in a one-element array and return the payloads."""
+    """Dry run of delivering each complete article alone in a one-element array; returns the payloads."""
     from citeflow.sinks import delivery as D
 
     run = new_run_dir(spark, "deliver-single")
@@ -364,17 +403,18 @@ def one_by_one_delivery(spark: SparkSession, folder: str) -> DataFrame:
     W.single_payloads(W.serialize_articles(complete_current(spark, folder), CORPUS_AS_OF)) \
         .write.mode("errorifexists").parquet(payloads_path)
     payloads = spark.read.parquet(payloads_path)
-    D.deliver(payloads, _drop_folder_transport(os.path.join(run, "outbox")), os.path.join(run, "receipts"), ("pmid",))
+    D.deliver(payloads, D.AcceptAll, os.path.join(run, "receipts"), ("pmid",))
     return payloads
 
 
 # Streams ----------------------------------------------------------------
 
 def _stream_run(spark: SparkSession, folder: str, deliver: bool = False) -> str:
+    from citeflow.sinks.delivery import AcceptAll
     from citeflow.streaming import ingest as SI
 
     run = new_run_dir(spark, "stream-ingest")
-    transport = _drop_folder_transport(os.path.join(run, "outbox")) if deliver else None
+    transport = AcceptAll if deliver else None
     SI.run_incremental_ingest(spark, T.table_path(folder, T.CITATION_XML), os.path.join(run, "out"),
                               os.path.join(run, "checkpoint"), transport_factory=transport)
     return run
@@ -459,3 +499,10 @@ def author_disambiguation(spark: SparkSession, folder: str) -> DataFrame:
     from citeflow.operators import disambiguation as AD
 
     return AD.author_disambiguation(complete_current(spark, folder))
+
+
+def similar_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most similar other articles of each complete article."""
+    from citeflow.operators import similar as SM
+
+    return SM.similar_articles(complete_current(spark, folder).select("pmid", "title", "abstract"))

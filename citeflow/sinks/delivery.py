@@ -71,6 +71,13 @@ class FolderTransport:
         return 200
 
 
+class AcceptAll:
+    """Accepts every payload without sending it: a dry run, whose receipts and payload table show what would be sent."""
+
+    def __call__(self, body: bytes, key: str) -> int:
+        return 202
+
+
 def payload_key(payload: str) -> str:
     return hashlib.sha256(payload.encode("utf-8")).hexdigest()
 

@@ -16,6 +16,7 @@ ID_REQUESTS = "id_requests"
 FETCH_LOG = "fetch_log"
 SEEN_INDEX = "seen_index"
 DELIVERY_RECEIPTS = "delivery_receipts"
+FETCH_RESPONSES = "fetch_responses"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -53,3 +54,7 @@ def seen_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_receipts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, DELIVERY_RECEIPTS)
+
+
+def fetch_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, FETCH_RESPONSES)
