@@ -97,11 +97,14 @@ def _missed_links(met: DataFrame, linked: DataFrame, texts: DataFrame, percent:
     def compare(sides: Column) -> Column:
         def partners(own: Column) -> Column:
             others = F.filter(F.element_at(sides, -1), lambda x: (x["component"] != own["component"]) & _enough(own["shingles"], x["shingles"], percent))
-            return F.transform(F.array_distinct(F.transform(others, lambda x: x["component"])), lambda c: F.struct(own["component"].alias("src"), c.alias("dst")))
+            return F.transform(F.array_distinct(F.transform(others, lambda x: x["component"])), lambda c: F.concat_ws(":", own["component"], c))
 
         return F.flatten(F.transform(F.element_at(sides, 1), partners))
 
-    return meeting.select(F.explode(F.flatten(F.transform(F.array(cut), compare))).alias("link")).select("link.*").distinct()
+    # Two groups have many alike lines, but one link is enough for them.
+    links = meeting.select(F.explode(F.array_distinct(F.flatten(F.transform(F.array(cut), compare)))).alias("link")).distinct()
+    ends = F.split("link", ":")
+    return links.select(ends[0].cast("bigint").alias("src"), ends[1].cast("bigint").alias("dst"))
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
