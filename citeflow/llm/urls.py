@@ -32,7 +32,7 @@ def path_of(url: Column) -> Column:
 
 
 def _reversed(host: Column) -> Column:
-    return F.concat(F.array_join(F.reverse(F.split(host, r"\.", -1)), ","), F.lit(","))
+    return F.concat(F.array_join(F.reverse(F.split(host, r"\.", -1)), "."), F.lit("."))
 
 
 def url_rules(spark: SparkSession, rules: list[tuple[str, str, str]]) -> DataFrame:
@@ -50,9 +50,9 @@ def _bounds(rules: DataFrame) -> DataFrame:
     hosts = clean.groupBy(_reversed(F.col("host")).alias("key")).agg(
         F.sort_array(F.collect_set(F.struct(F.length(F.concat("host", "path")).alias("size"), "host", "path", "verdict"))).alias("own")
     )
-    labels = F.split(F.col("key"), ",")
+    labels = F.split(F.col("key"), r"\.")
     ends = F.sequence(F.lit(1), F.size(labels) - 1)
-    around = hosts.select("key", F.explode(F.transform(ends, lambda n: F.concat(F.array_join(F.slice(labels, F.lit(1), n), ","), F.lit(",")))).alias("outer"))
+    around = hosts.select("key", F.explode(F.transform(ends, lambda n: F.concat(F.array_join(F.slice(labels, F.lit(1), n), "."), F.lit(".")))).alias("outer"))
     nested = around.join(hosts.select(F.col("key").alias("outer"), "own"), "outer").groupBy("key").agg(
         F.flatten(F.collect_list("own")).alias("open"),
         F.flatten(F.collect_list(F.when(F.col("outer") != F.col("key"), F.col("own")))).alias("rest"),
@@ -84,7 +84,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, key: str = "page_id", url: st
     ).select("page", "slice", _reversed(F.col("page.host")).alias("key"))
     bounds = _bounds(rules).withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     both = swept.unionByName(bounds, allowMissingColumns=True)
-    top = F.substring_index("key", ",", 1)
+    top = F.substring_index("key", ".", 1)
     sweep = Window.partitionBy(top, "slice").orderBy("key", F.col("page").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stack = F.last("stack", ignorenulls=True).over(sweep)
     fitting = F.filter("stack", lambda r: F.startswith(F.col("page.path"), r["path"]))
