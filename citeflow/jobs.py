@@ -94,7 +94,11 @@ def backfill_date_range(spark: SparkSession, folder: str, max_ids: int = 50000)
 # Sources and selections --------------------------------------------------
 
 def parse_search_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.parse_search_responses(T.search_responses(spark, folder))
+    """The IDs that each search lists. Unusable responses go to a quarantine table, counts of the others to a report."""
+    responses, out = T.search_responses(spark, folder), new_run_dir(spark, "searches")
+    Q.invalid_search_responses(responses).write.mode("errorifexists").parquet(os.path.join(out, "quarantine"))
+    Q.search_list_counts(responses).write.mode("errorifexists").parquet(os.path.join(out, "counts"))
+    return Q.parse_search_responses(responses)
 
 
 def discover_recent_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,9 +4,10 @@ A token-to-heading association model learned with Spark aggregations:
 
 * training articles are those with headings whose ID is not held out;
   candidate headings are those on at least ``min_label_articles`` of them;
-* for every (token, heading) pair seen together in at least ``min_pair``
-  training articles, the weight is the pointwise mutual information
-  ``log(n_tu * N / (n_t * n_u))``, kept when positive;
+* a (token, heading) pair weighs ``(n_tu / n_u) ** 2 * n_tu / n_t``: the share of
+  the heading's articles that have the token, squared, times the share of the
+  token's articles that have the heading. A pair seen once counts too, as most
+  headings are rare, but tokens of many other articles make it weigh little;
 * an article's score for a heading is the sum of the weights of its distinct
   tokens, divided by the article's best score so scores lie in [0, 1];
 * the ``k`` best headings are suggested; the most frequent training headings
@@ -22,7 +23,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeflow.functions.text import tokens
-from citeflow.operators.common import scalar
 
 
 def article_terms(complete: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def article_terms(complete: DataFrame) -> DataFrame:
     return complete.select(
         "pmid",
         F.array_distinct(tokens(text)).alias("toks"),
-        F.array_distinct(F.transform(F.coalesce("mesh_headings", F.array()), lambda h: h["ui"])).alias("labels"),
+        F.array_distinct(F.filter(F.transform(F.coalesce("mesh_headings", F.array()), lambda h: h["ui"]), lambda ui: ui != "")).alias("labels"),
     )
 
 
@@ -39,9 +39,8 @@ def held_out(pmid_col, holdout_mod: int = 5):
     return (pmid_col % holdout_mod) == 0
 
 
-def train_heading_model(train: DataFrame, min_label_articles: int = 20, min_pair: int = 2) -> tuple[DataFrame, DataFrame]:
+def train_heading_model(train: DataFrame, min_label_articles: int = 20, min_pair: int = 1) -> tuple[DataFrame, DataFrame]:
     """Learn ``(token, ui, w)`` weights and the candidate headings ``(ui, n_u)``."""
-    n_docs = scalar(train.agg(F.count(F.lit(1))))
     labels = train.select(F.explode("labels").alias("ui")).groupBy("ui").agg(F.count(F.lit(1)).alias("n_u"))
     candidates = labels.filter(F.col("n_u") >= min_label_articles)
     tok_df = train.select(F.explode("toks").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n_t")) \
@@ -50,13 +49,13 @@ def train_heading_model(train: DataFrame, min_label_articles: int = 20, min_pair
         .select("ui", F.explode("toks").alias("token")).groupBy("token", "ui").agg(F.count(F.lit(1)).alias("n_tu")) \
         .filter(F.col("n_tu") >= min_pair)
     weights = pairs.join(tok_df, "token").join(candidates, "ui").select(
-        "token", "ui", F.log(F.col("n_tu") * n_docs / (F.col("n_t") * F.col("n_u"))).alias("w")
-    ).filter(F.col("w") > 0)
+        "token", "ui", (F.pow(F.col("n_tu") / F.col("n_u"), 2) * F.col("n_tu") / F.col("n_t")).alias("w")
+    )
     return weights, candidates
 
 
 def heading_suggestions(
-    complete: DataFrame, k: int = 5, holdout_mod: int = 5, min_label_articles: int = 20, min_pair: int = 2
+    complete: DataFrame, k: int = 5, holdout_mod: int = 5, min_label_articles: int = 20, min_pair: int = 1
 ) -> DataFrame:
     """Up to ``k`` suggested headings (``pmid, rank, ui, score``) for each held-out article with headings."""
     terms = article_terms(complete).filter(F.size("labels") > 0)

@@ -11,7 +11,7 @@ from citeflow.operators.common import scalar
 _SEARCH_SCHEMA = (
     "esearchresult STRUCT<count: STRING, idlist: ARRAY<STRING>>, _corrupt_record STRING"
 )
-DIGITS = r"^[0-9]{1,18}$"
+DIGITS = r"^[0-9]+$"
 
 
 def discover_recent_ids(catalog: DataFrame, as_of="2024-02-15", days: int = 2) -> DataFrame:
@@ -69,9 +69,9 @@ def parse_search_responses(responses: DataFrame) -> DataFrame:
         F.posexplode(F.col("_j.esearchresult.idlist")).alias("pos", "entry"),
     )
     entry = F.col("entry")
-    return rows.filter(entry.rlike(DIGITS)).select(
+    return rows.filter(entry.rlike(DIGITS) & entry.try_cast("long").isNotNull()).select(
         "run_id", "as_of", F.col("pos").cast("int").alias("pos"),
-        entry.cast("long").alias("pmid"), "declared_count",
+        entry.try_cast("long").alias("pmid"), "declared_count",
     )
 
 
@@ -85,7 +85,7 @@ def search_list_counts(responses: DataFrame) -> DataFrame:
     """Per valid response: declared count, entries listed and distinct valid IDs."""
     d = _decoded(responses).filter(_body_problem().isNull())
     ids = F.col("_j.esearchresult.idlist")
-    valid = F.filter(ids, lambda e: e.rlike(DIGITS))
+    valid = F.filter(ids, lambda e: e.rlike(DIGITS) & e.try_cast("long").isNotNull())
     return d.select(
         "run_id",
         "as_of",
@@ -115,9 +115,9 @@ WITH ok AS (
 ), entries AS (
     SELECT run_id, as_of, declared_count, UNNEST(range(len(ids))) AS pos, UNNEST(ids) AS entry FROM ok
 )
-SELECT run_id, as_of, CAST(pos AS INTEGER) AS pos, CAST(entry AS BIGINT) AS pmid, declared_count
+SELECT run_id, as_of, CAST(pos AS INTEGER) AS pos, TRY_CAST(entry AS BIGINT) AS pmid, declared_count
 FROM entries
-WHERE regexp_full_match(entry, '[0-9]{1,18}')
+WHERE regexp_full_match(entry, '[0-9]+') AND TRY_CAST(entry AS BIGINT) IS NOT NULL
 """
 
 RECENT_CATALOG_IDS_SQL = """
