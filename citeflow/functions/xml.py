@@ -22,6 +22,8 @@ UNPARSABLE = "unparsable"
 
 # One complete article or book record, from its opening to its closing tag.
 RECORD_PATTERN = r"(?s)<(PubmedArticle|PubmedBookArticle)(?:\s[^>]*)?>.*?</\1\s*>"
+# One article element; one that lost its closing tag ends where the next begins.
+_ARTICLE_PATTERN = r"(?s)<PubmedArticle(?:\s[^>]*)?>.*?(?:</PubmedArticle\s*>|(?=<PubmedArticle[\s>])|\z)"
 _ARTICLE_OPEN = r"<PubmedArticle[\s>/]"
 _BOOK_OPEN = r"<PubmedBookArticle[\s>/]"
 
@@ -66,6 +68,11 @@ def record_list(xml: Column) -> Column:
     return F.regexp_extract_all(xml, F.lit(RECORD_PATTERN), 0)
 
 
+def article_list(xml: Column) -> Column:
+    """Every article element in a response, in order. A damaged one takes nothing from its neighbours."""
+    return F.regexp_extract_all(xml, F.lit(_ARTICLE_PATTERN), 0)
+
+
 def record_kind(record: Column) -> Column:
     """'article', 'book' or 'unparsable' for one extracted record (or cell)."""
     return (

@@ -123,6 +123,13 @@ def split_article_records(spark: SparkSession, folder: str) -> DataFrame:
     return REC.split_article_records(T.citation_xml(spark, folder))
 
 
+def profile_record_structure(spark: SparkSession, folder: str) -> DataFrame:
+    """Every element and attribute of the fetched records, to notice changes of the supplier's format."""
+    from citeflow.operators import structure
+
+    return structure.profile_record_structure(REC.split_article_records(T.citation_xml(spark, folder)).filter("kind != 'unparsable'"))
+
+
 def lookup_by_ids(spark: SparkSession, folder: str) -> DataFrame:
     return S.lookup_by_ids(T.citation_xml(spark, folder), R.requested_ids(T.id_requests(spark, folder)))
 
@@ -305,6 +312,12 @@ def affiliation_institutions(spark: SparkSession, folder: str) -> DataFrame:
     return ST.affiliation_institutions(complete_current(spark, folder))
 
 
+def issn_title_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """ISSNs with several journal titles, over stored records and responses not imported yet."""
+    current = M.current_of_all_fetches(T.citation_xml(spark, folder), T.fetch_responses(spark, folder), ("publication",), CORPUS_AS_OF)
+    return ST.issn_title_conflicts(current.filter("is_complete"))
+
+
 def approx_distinct_authors_per_journal(spark: SparkSession, folder: str) -> DataFrame:
     return ST.approx_distinct_authors_per_journal(complete_current(spark, folder))
 
@@ -331,6 +344,16 @@ def keyword_search_ranked(spark: SparkSession, folder: str, query: str = "loter
     return SR.keyword_search_ranked(complete_current(spark, folder), query, k)
 
 
+def tag_heading_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """The subject descriptors that each article's title and abstract name, over the whole vocabulary."""
+    from citeflow.operators import mentions
+
+    path = f"{new_run_dir(spark, 'heading-mentions')}/tokens"
+    rows = mentions.token_rows(complete_current(spark, folder))
+    rows.write.mode("errorifexists").parquet(path)
+    return mentions.tag_heading_mentions(spark.read.schema(rows.schema).parquet(path))
+
+
 # Sinks ------------------------------------------------------------------
 
 def archive_articles(spark: SparkSession, folder: str, run_id: str = "r1") -> DataFrame:

@@ -190,6 +190,12 @@ def abstract_term_frequencies(complete: DataFrame, min_df: int = 2) -> DataFrame
     ).filter(F.col("df") >= min_df)
 
 
+def issn_title_conflicts(complete: DataFrame) -> DataFrame:
+    """``issn_number, journal_title, n_articles, n_titles`` of every ISSN with at least two titles, compared exactly."""
+    pairs = complete.filter(_issn().isNotNull()).groupBy(_issn().alias("issn_number"), F.col("publication.title").alias("journal_title")).agg(F.count(F.lit(1)).alias("n_articles"))
+    return pairs.withColumn("n_titles", F.count("journal_title").over(Window.partitionBy("issn_number"))).filter("n_titles > 1")
+
+
 def affiliation_key(col: Column) -> Column:
     """Affiliation text lower-cased, white space collapsed, trailing period removed."""
     return F.regexp_replace(collapse_ws(F.lower(col)), r"\.$", "")
