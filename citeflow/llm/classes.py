@@ -4,11 +4,11 @@ Every word belongs to one class. A text's probability is the product, over its
 words and one end mark, of the chance that the word's class follows the class
 before it and the chance that the class emits the word.
 
-All words of the corpus are counted. The most frequent ones are clustered one
-by one; all others are first grouped by their last letters, and these endings
-are clustered the same way, so every word, seen or not, has a class. Counts of
-frequent words travel with the model, which is bounded; those of the many rare
-words are joined to the texts that use them.
+Every training word gets its class from its neighbours. The most frequent words
+exchange classes in rounds; meanwhile, all others stand in groups by their last
+letters. Then each other word moves to the class that fits its own neighbours
+best, however rare it is: its neighbours are counted, and its class is kept, in
+Spark tables. Only words never seen in training get a class by their ending.
 """
 
 from __future__ import annotations
@@ -67,10 +67,11 @@ class ClassModel:
     n_classes: int
     total: int                 # tokens in training, end marks included
     distinct: int
-    unit_tokens: np.ndarray    # training tokens of each unit
-    unit_words: np.ndarray     # distinct words of each unit
     classes: np.ndarray        # class of each unit; the end mark has class 0 to itself
-    follows: np.ndarray | None = None  # how often a class follows another
+    word_classes: np.ndarray   # class of each listed word
+    class_tokens: np.ndarray   # training tokens of each class
+    class_words: np.ndarray    # distinct words of each class
+    follows: np.ndarray        # how often a class follows another
 
     def ending(self, word: bytes) -> int:
         return self.n_units - ENDINGS + zlib.crc32(word[-3:]) % ENDINGS
@@ -106,10 +107,11 @@ def _exchange(model: ClassModel, before: np.ndarray, behind: np.ndarray) -> np.n
 
 
 def fit_classes(texts: DataFrame, listed: int = 200_000, clustered: int = 4096, n_classes: int = 64, rounds: int = 3) -> tuple[ClassModel, DataFrame]:
-    """Learn from the one column of ``texts``; returns the model and all word counts (``word, n``).
+    """Learn from the one column of ``texts``; returns the model and the table of all words but the ``clustered`` (``hash, n, class``).
 
-    Every word counts. ``listed`` and ``clustered`` only say how many frequent
-    words the model carries and clusters one by one.
+    Every word counts and has a class of its own choice. ``listed`` and
+    ``clustered`` only say how many frequent words the model carries, and how
+    many exchange classes in rounds. There are at most 256 classes.
     """
     spark = texts.sparkSession
     counts = written(word_counts(texts, tokens_of), "word-counts")
@@ -119,19 +121,12 @@ def fit_classes(texts: DataFrame, listed: int = 200_000, clustered: int = 4096,
     top = [*ends, *top] if ends else [(END, 0), *top]
     n_own = min(clustered + 1, len(top))
     n_units = n_own + ENDINGS
-    model = ClassModel({bytes(r[0]): k for k, r in enumerate(top)}, np.array([r[1] for r in top]), np.arange(len(top)), n_units, n_classes, total, distinct, np.zeros(n_units), np.zeros(n_units), np.zeros(n_units, np.int64))
+    model = ClassModel(
+        {bytes(r[0]): k for k, r in enumerate(top)}, np.array([r[1] for r in top]), np.arange(len(top)), n_units, n_classes, total, distinct,
+        np.zeros(n_units, np.int64), np.zeros(len(top), np.int64), np.zeros(n_classes), np.zeros(n_classes), np.zeros((n_classes, n_classes)),
+    )
     model.units[n_own:] = [model.ending(bytes(r[0])) for r in top[n_own:]]
     model.classes[1:] = 1 + np.arange(n_units - 1) % (n_classes - 1)
-
-    ending = F.crc32(F.expr("substring(word, -3, 3)")) % ENDINGS
-    for unit, tokens, words in counts.groupBy(ending.alias("ending")).agg(F.sum("n"), F.count("n")).collect():
-        model.unit_tokens[n_own + unit], model.unit_words[n_own + unit] = tokens, words
-    for word, n in top[:n_own]:  # these have a unit of their own
-        if n:
-            model.unit_tokens[model.ending(bytes(word))] -= n
-            model.unit_words[model.ending(bytes(word))] -= 1
-    model.unit_tokens[:n_own], model.unit_words[:n_own] = model.counts[:n_own], model.counts[:n_own] > 0
-
     words = spark.sparkContext.broadcast(model)
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,13 +136,130 @@ def fit_classes(texts: DataFrame, listed: int = 200_000, clustered: int = 4096,
 
     # The end mark (unit 0) in front of the first text and behind every text separates texts.
     rows = written(texts.mapInArrow(sequences, "units binary"), "unit-sequences")
-    for step in range(rounds + 1):
+    for _ in range(rounds):
         before, behind = _neighbours(rows, model)
-        if step < rounds:
-            model.classes = _exchange(model, before, behind)
-    model.follows = np.zeros((n_classes, n_classes))
-    np.add.at(model.follows, model.classes, behind)
-    return model, counts
+        model.classes = _exchange(model, before, behind)
+    before, behind = _neighbours(rows, model)
+
+    own = written(_own_classes(texts, model, n_own, before, behind), "own-classes")
+    table = written(counts.select(F.xxhash64("word").alias("hash"), "n").join(own, "hash"), "word-classes")
+    model.word_classes[:n_own] = model.classes[:n_own]
+    hashes = pa.table({"hash": pa.array(_hashes(list(model.listed)[n_own:]), pa.int64())})
+    if hashes.num_rows:
+        chosen = dict(table.join(spark.createDataFrame(hashes), "hash").select("hash", "class").collect())
+        model.word_classes[n_own:] = [chosen[h] for h in hashes["hash"].to_pylist()]
+    np.add.at(model.class_tokens, model.classes[:n_own], model.counts[:n_own])
+    np.add.at(model.class_words, model.classes[:n_own], model.counts[:n_own] > 0)
+    for chosen_class, tokens, n in table.groupBy("class").agg(F.sum("n"), F.count("n")).collect():
+        model.class_tokens[chosen_class] += tokens
+        model.class_words[chosen_class] += n
+    model.follows = _follows(_class_sequences(texts, texts.columns[0], [], model, table), n_classes)
+    return model, table
+
+
+def _hashes(words: list[bytes]) -> np.ndarray:
+    """The same 64-bit hashes that ``xxhash64`` gives in Spark."""
+    return np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), np.uint64, len(words)).astype(np.int64)
+
+
+def _own_classes(texts: DataFrame, model: ClassModel, n_own: int, before: np.ndarray, behind: np.ndarray) -> DataFrame:
+    """``hash, class`` of every word that was not clustered, from the classes around all its occurrences.
+
+    None of these words is among the most frequent, so none has more than a
+    small share of the rows, and a word has at most one row for each pair of classes.
+    """
+    n = model.n_classes
+    member = np.zeros((n, model.n_units))
+    member[model.classes, np.arange(model.n_units)] = 1
+    into, out, size = np.log(member @ before + 0.5), np.log(member @ behind + 0.5), np.log(member @ before.sum(axis=1) + 1)
+    fit = (into.T[:, None, :] + out.T[None, :, :] - 2 * size).reshape(n * n, n)  # how well each class fits between two others
+    fit[:, 0] = -np.inf
+    shared = texts.sparkSession.sparkContext.broadcast((model, fit.astype(np.float32)))
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shared.value[0]
+        for batch in small_batches(batches, 4096):
+            words, pairs = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
+            for text in batch.column(0):
+                tokens = tokens_of(text.as_py())
+                units = own.locate(tokens)[1]
+                classes = np.concatenate([[0], own.classes[units], [0]])
+                at = np.flatnonzero(units >= n_own)
+                words.append(_hashes([tokens[k] for k in at]))
+                pairs.append((classes[at] * n + classes[at + 2]).astype(np.int32))
+            found = pa.table({"hash": np.concatenate(words), "pair": np.concatenate(pairs)}).group_by(["hash", "pair"]).aggregate([([], "count_all")])
+            yield from found.rename_columns(["hash", "pair", "n"]).combine_chunks().to_batches()
+
+    @F.arrow_udf("int")
+    def best(pairs: pa.Array, counts: pa.Array) -> pa.Array:
+        chosen = []
+        for start in range(0, len(pairs), 256):  # few words at a time: each pair takes a row of ``fit``
+            some, n_times = pairs.slice(start, 256), counts.slice(start, 256)
+            weights = shared.value[1][some.flatten().to_numpy()] * n_times.flatten().to_numpy()[:, None]
+            starts = some.offsets.to_numpy()[:-1] - some.offsets[0].as_py()
+            chosen.append(np.add.reduceat(weights, starts).argmax(axis=1))
+        return pa.array(np.concatenate(chosen) if chosen else [], pa.int32())
+
+    around = texts.mapInArrow(occurrences, "hash bigint, pair int, n bigint").repartition("hash").groupBy("hash", "pair").agg(F.sum("n").alias("n"))
+    listed = around.groupBy("hash").agg(F.collect_list(F.struct("pair", "n")).alias("around"))
+    return listed.select("hash", best(F.col("around.pair"), F.col("around.n")).alias("class"))
+
+
+def _class_sequences(docs: DataFrame, text: str, kept: list[str], model: ClassModel, words: DataFrame) -> DataFrame:
+    """``doc`` (the ``kept`` columns), ``n_tokens, known, logs, classes, found``, a row for each text.
+
+    ``logs`` adds up log10(count + 1) over the tokens and ``classes`` holds a byte
+    for each. Words that the model doesn't carry are looked up in ``words``;
+    ``found`` lists their places and classes.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((model, np.log10(model.counts + 1)))
+
+    @F.arrow_udf("struct<n_tokens:bigint,known:bigint,logs:double,classes:binary,places:array<int>,rare:array<bigint>>")
+    def partly(texts: pa.Array) -> pa.Array:
+        own, logs = shared.value
+        rows = []
+        for t in texts:
+            tokens = tokens_of(t.as_py())
+            at, units = own.locate(tokens)
+            seen, rare = at[at >= 0], np.flatnonzero(at < 0)
+            classes = np.where(at >= 0, own.word_classes[at], own.classes[units]).astype(np.uint8)
+            rows.append((len(tokens), int((own.counts[seen] > 0).sum()), float(logs[seen].sum()), classes.tobytes(), rare, _hashes([tokens[k] for k in rare])))
+        columns = list(zip(*rows, strict=True)) or [()] * 6
+        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64()))
+        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["n_tokens", "known", "logs", "classes", "places", "rare"])
+
+    doc = F.struct(*[F.col(f"`{c}`") for c in kept]) if kept else F.lit(None).cast("int")
+    rows = written(docs.select(doc.alias("doc"), partly(F.col(f"`{text}`")).alias("part")).withColumn("row", F.monotonically_increasing_id()), "class-sequences")
+    rare = rows.select("row", F.explode(F.arrays_zip("part.places", "part.rare")).alias("r")).select("row", F.col("r.places").alias("place"), F.col("r.rare").alias("hash"))
+    found = rare.join(words, "hash").groupBy("row").agg(
+        F.sum(F.log10(F.col("n") + 1)).alias("more"), F.count("n").alias("n_found"), F.collect_list(F.col("place").cast("bigint") * 256 + F.col("class")).alias("found"))
+    return rows.join(found, "row", "left").select(
+        "doc", "part.n_tokens", (F.col("part.known") + F.coalesce("n_found", F.lit(0))).alias("known"),
+        (F.col("part.logs") + F.coalesce("more", F.lit(0.0))).alias("logs"), "part.classes", F.coalesce("found", F.array().cast("array<bigint>")).alias("found"))
+
+
+def _filled(classes: bytes, found: np.ndarray) -> np.ndarray:
+    """The class of every token, after the end mark of the text before."""
+    filled = np.frombuffer(b"\0" + classes, np.uint8).astype(np.int64)
+    filled[found // 256 + 1] = found % 256
+    return filled
+
+
+def _follows(sequences: DataFrame, n: int) -> np.ndarray:
+    """How often each class follows each other."""
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros(n * n, np.int64)
+        for batch in batches:
+            for classes, found in zip(batch.column(0), batch.column(1), strict=True):
+                filled = _filled(classes.as_py(), found.values.to_numpy())
+                cells += np.bincount(filled[:-1] * n + filled[1:], minlength=n * n)
+        at = np.flatnonzero(cells)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(cells[at])], names=["cell", "n"])
+
+    table = sequences.select("classes", "found").mapInArrow(pairs, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    follows = np.zeros(n * n)
+    follows[table["cell"].to_numpy()] = table["n"].to_numpy()
+    return follows.reshape(n, n)
 
 
 def _neighbours(rows: DataFrame, model: ClassModel) -> tuple[np.ndarray, np.ndarray]:
@@ -170,7 +282,7 @@ def _neighbours(rows: DataFrame, model: ClassModel) -> tuple[np.ndarray, np.ndar
     return before, behind
 
 
-def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame, text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, model: ClassModel, words: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without its text, plus ``n_tokens, n_known, train_tokens, base_score, score`` (they replace equally named columns).
 
     ``n_known`` counts the tokens seen in training. ``base_score`` is the
@@ -178,40 +290,19 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame, text: str
     ``score`` that by classes. A null or empty text is its end mark alone.
     Repeated rows are each scored.
     """
-    spark = docs.sparkSession
     new = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
-    class_tokens = np.bincount(model.classes, model.unit_tokens, model.n_classes)
-    class_words = np.bincount(model.classes, model.unit_words, model.n_classes)
-    follows = np.zeros((model.n_classes, model.n_classes)) if model.follows is None else model.follows
     # A class emits its own words or, once, any word never seen.
-    moves = np.log10((follows + 1) / (follows.sum(axis=1, keepdims=True) + model.n_classes)) - np.log10(class_tokens + class_words + 1)[None, :]
-    shared = spark.sparkContext.broadcast((model, moves, np.log10(model.counts + 1)))
+    moves = np.log10((model.follows + 1) / (model.follows.sum(axis=1, keepdims=True) + model.n_classes)) - np.log10(model.class_tokens + model.class_words + 1)[None, :]
 
-    @F.arrow_udf("struct<n_tokens:bigint,known:bigint,words:double,moves:double,rare:array<bigint>>")
-    def partly(texts: pa.Array) -> pa.Array:
-        own, steps, logs = shared.value
-        rows = []
-        for t in texts:
-            tokens = tokens_of(t.as_py())
-            at, units = own.locate(tokens)
-            classes, seen = own.classes[units], at[at >= 0]
-            rare = [xxhash.xxh64_intdigest(tokens[k], 42) for k in np.flatnonzero(at < 0)]
-            rows.append((
-                len(tokens), int((own.counts[seen] > 0).sum()), float(logs[seen].sum()),
-                float(steps[np.concatenate([[0], classes[:-1]]), classes].sum()), np.array(rare, np.uint64).astype(np.int64),
-            ))
-        columns = list(zip(*rows, strict=True)) or [()] * 5
-        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
-        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["n_tokens", "known", "words", "moves", "rare"])
+    @F.arrow_udf("double")
+    def moved(classes: pa.Array, found: pa.Array) -> pa.Array:
+        filled = (_filled(c.as_py(), f.values.to_numpy()) for c, f in zip(classes, found, strict=True))
+        return pa.array([float(moves[f[:-1], f[1:]].sum()) for f in filled], pa.float64())
 
     kept = [c for c in docs.columns if c.lower() not in (text.lower(), *new)]
-    rows = written(docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in kept]).alias("doc"), partly(F.col(text)).alias("part"),
-    ).withColumn("row", F.monotonically_increasing_id()), "partly-scored")
-    seen = counts.select(F.xxhash64("word").alias("hash"), F.log10(F.col("n") + 1).alias("log"))
-    rare = rows.select("row", F.explode("part.rare").alias("hash")).join(seen, "hash").groupBy("row").agg(F.sum("log").alias("log"), F.count("log").alias("n"))
-    words = F.col("part.words") + F.coalesce("log", F.lit(0.0))
-    return rows.join(rare, "row", "left").select(
-        "doc.*", "part.n_tokens", (F.col("part.known") + F.coalesce("n", F.lit(0))).alias("n_known"), F.lit(model.total).cast("bigint").alias("train_tokens"),
-        (words - F.col("part.n_tokens") * float(np.log10(model.total + model.distinct + 1))).alias("base_score"), (words + F.col("part.moves")).alias("score"),
+    rows = _class_sequences(docs, text, kept, model, words)
+    return rows.select(
+        *[F.col("doc")[c].alias(c) for c in kept], "n_tokens", F.col("known").alias("n_known"), F.lit(model.total).cast("bigint").alias("train_tokens"),
+        (F.col("logs") - F.col("n_tokens") * float(np.log10(model.total + model.distinct + 1))).alias("base_score"),
+        (F.col("logs") + moved("classes", "found")).alias("score"),
     )

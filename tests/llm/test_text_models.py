@@ -122,12 +122,23 @@ def test_base_likelihood_and_normalised_classes(spark):
         tokens = [*(text or "").lower().split(), ""]
         assert (rows[k]["n_tokens"], rows[k]["n_known"], rows[k]["train_tokens"]) == (len(tokens), sum(seen[t] > 0 for t in tokens), total)
         assert rows[k]["base_score"] == pytest.approx(sum(math.log10((seen[t] + 1) / (total + distinct + 1)) for t in tokens))
-    own = np.bincount(model.classes, model.unit_tokens, 4)
-    assert own.sum() == total and np.bincount(model.classes, model.unit_words, 4).sum() == distinct
+    assert model.class_tokens.sum() == total and model.class_words.sum() == distinct
+    assert model.follows.sum() == total and (model.follows.sum(axis=0) == model.class_tokens).all()
     empty, none = classes.fit_classes(docs.limit(0).select("text"))
     assert classes.score_texts(docs.limit(3), empty, none).count() == 3
 
 
+def test_rare_words_join_the_class_of_words_with_the_same_neighbours(spark):
+    # Made-up sentences: a rare verb stands where verbs do, a rare noun where nouns do, and their endings mislead.
+    sentences = [f"the {noun} will {verb} the {other}" for noun in ("cat", "dog", "cow") for verb in ("see", "hear", "find") for other in ("cat", "dog", "cow")]
+    texts = spark.createDataFrame([(t,) for t in [*sentences * 4, "the blorsee will quidog the cat", "the blorsee will quidog the cow"]], "text string")
+    model, words = classes.fit_classes(texts, listed=9, clustered=8, n_classes=6)
+    of = lambda w: model.word_classes[model.listed[w]] if w in model.listed else words.filter(F.col("hash") == F.xxhash64(F.lit(w))).first()["class"]
+    assert of(b"quidog") in {of(w) for w in (b"see", b"hear", b"find")}
+    assert of(b"blorsee") in {of(w) for w in (b"cat", b"dog", b"cow")}
+    assert of(b"quidog") != of(b"blorsee")
+
+
 def test_classes_predict_held_out_text_better_than_single_words(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     model, counts = classes.fit_classes(docs.filter("doc_id % 7 != 2").select("text"))
