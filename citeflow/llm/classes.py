@@ -23,6 +23,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from citeflow.llm.common import folded_words, small_batches, written
 
@@ -192,12 +193,14 @@ def _own_classes(texts: DataFrame, model: ClassModel, n_own: int, before: np.nda
 
     @F.arrow_udf("int")
     def best(pairs: pa.Array, counts: pa.Array) -> pa.Array:
-        chosen = []
-        for start in range(0, len(pairs), 256):  # few words at a time: each pair takes a row of ``fit``
-            some, n_times = pairs.slice(start, 256), counts.slice(start, 256)
-            weights = shared.value[1][some.flatten().to_numpy()] * n_times.flatten().to_numpy()[:, None]
-            starts = some.offsets.to_numpy()[:-1] - some.offsets[0].as_py()
-            chosen.append(np.add.reduceat(weights, starts).argmax(axis=1))
+        chosen, offsets, start = [], pairs.offsets.to_numpy(), 0
+        which, times = pairs.values.to_numpy(), counts.values.to_numpy().astype(np.float32)
+        while start < len(pairs):  # few words at a time: each pair takes a row of ``fit``
+            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + (1 << 16), "right")) - 1)
+            some = slice(offsets[start], offsets[end])
+            weights = shared.value[1][which[some]] * times[some, None]
+            chosen.append(np.add.reduceat(weights, offsets[start:end] - offsets[start]).argmax(axis=1))
+            start = end
         return pa.array(np.concatenate(chosen) if chosen else [], pa.int32())
 
     around = texts.mapInArrow(occurrences, "hash bigint, pair int, n bigint").repartition("hash").groupBy("hash", "pair").agg(F.sum("n").alias("n"))
@@ -214,28 +217,31 @@ def _class_sequences(docs: DataFrame, text: str, kept: list[str], model: ClassMo
     """
     shared = docs.sparkSession.sparkContext.broadcast((model, np.log10(model.counts + 1)))
 
-    @F.arrow_udf("struct<n_tokens:bigint,known:bigint,logs:double,classes:binary,places:array<int>,rare:array<bigint>>")
-    def partly(texts: pa.Array) -> pa.Array:
+    def partly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, logs = shared.value
-        rows = []
-        for t in texts:
-            tokens = tokens_of(t.as_py())
-            at, units = own.locate(tokens)
-            seen, rare = at[at >= 0], np.flatnonzero(at < 0)
-            classes = np.where(at >= 0, own.word_classes[at], own.classes[units]).astype(np.uint8)
-            rows.append((len(tokens), int((own.counts[seen] > 0).sum()), float(logs[seen].sum()), classes.tobytes(), rare, _hashes([tokens[k] for k in rare])))
-        columns = list(zip(*rows, strict=True)) or [()] * 6
         kinds = (pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64()))
-        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["n_tokens", "known", "logs", "classes", "places", "rare"])
+        for batch in small_batches(batches):
+            rows = []
+            for t in batch.column(1):
+                tokens = tokens_of(t.as_py())
+                at, units = own.locate(tokens)
+                seen, rare = at[at >= 0], np.flatnonzero(at < 0)
+                classes = np.where(at >= 0, own.word_classes[at], own.classes[units]).astype(np.uint8)
+                rows.append((len(tokens), int((own.counts[seen] > 0).sum()), float(logs[seen].sum()), classes.tobytes(), rare, _hashes([tokens[k] for k in rare])))
+            columns = list(zip(*rows, strict=True)) or [()] * 6
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], names=["doc", "n_tokens", "known", "logs", "classes", "places", "rare"])
 
     doc = F.struct(*[F.col(f"`{c}`") for c in kept]) if kept else F.lit(None).cast("int")
-    rows = written(docs.select(doc.alias("doc"), partly(F.col(f"`{text}`")).alias("part")).withColumn("row", F.monotonically_increasing_id()), "class-sequences")
-    rare = rows.select("row", F.explode(F.arrays_zip("part.places", "part.rare")).alias("r")).select("row", F.col("r.places").alias("place"), F.col("r.rare").alias("hash"))
+    whole = docs.select(doc.alias("doc"), F.col(f"`{text}`").alias("text"))
+    parts = StructType.fromDDL("n_tokens bigint, known bigint, logs double, classes binary, places array<int>, rare array<bigint>")
+    schema = StructType([whole.schema["doc"], *parts.fields])
+    rows = written(whole.mapInArrow(partly, schema).withColumn("row", F.monotonically_increasing_id()), "class-sequences")
+    rare = rows.select("row", F.explode(F.arrays_zip("places", "rare")).alias("r")).select("row", F.col("r.places").alias("place"), F.col("r.rare").alias("hash"))
     found = rare.join(words, "hash").groupBy("row").agg(
         F.sum(F.log10(F.col("n") + 1)).alias("more"), F.count("n").alias("n_found"), F.collect_list(F.col("place").cast("bigint") * 256 + F.col("class")).alias("found"))
     return rows.join(found, "row", "left").select(
-        "doc", "part.n_tokens", (F.col("part.known") + F.coalesce("n_found", F.lit(0))).alias("known"),
-        (F.col("part.logs") + F.coalesce("more", F.lit(0.0))).alias("logs"), "part.classes", F.coalesce("found", F.array().cast("array<bigint>")).alias("found"))
+        "doc", "n_tokens", (F.col("known") + F.coalesce("n_found", F.lit(0))).alias("known"),
+        (F.col("logs") + F.coalesce("more", F.lit(0.0))).alias("logs"), "classes", F.coalesce("found", F.array().cast("array<bigint>")).alias("found"))
 
 
 def _filled(classes: bytes, found: np.ndarray) -> np.ndarray:
