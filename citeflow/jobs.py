@@ -458,8 +458,10 @@ def stream_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows the incremental ingest set aside as behind its 3-day event-time watermark."""
     from citeflow.streaming import ingest as SI
 
-    run = _stream_run(spark, folder)
-    return SI.read_output(spark, os.path.join(run, "out"), "late").select("pmid", "batch_id", "fetched_at", "xml")
+    run = new_run_dir(spark, "late-rows")
+    out = os.path.join(run, "out")
+    SI.run_late_rows(spark, T.table_path(folder, T.CITATION_XML), out, os.path.join(run, "checkpoint"))
+    return SI.read_output(spark, out, "late").select("pmid", "batch_id", "fetched_at", "xml")
 
 
 def stream_deliver(spark: SparkSession, folder: str) -> DataFrame:

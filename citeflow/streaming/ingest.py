@@ -1,44 +1,52 @@
 """Incremental ingest of fetched records with Structured Streaming.
 
-The raw fetch table is read as a file stream. Every micro-batch is handled by
-``foreachBatch`` and writes its outputs into folders named by the micro-batch
-ID (``batch=<id>``), overwriting that folder. A micro-batch that Spark replays
-after a failure or restart therefore rewrites the same folders instead of
-adding rows twice; together with the checkpoint this makes every output
-exactly-once.
-
-Per micro-batch, with ``as_of`` the UTC date of each row's ``fetched_at``:
-
-* rows more than ``late_after`` behind the newest ``fetched_at`` before them, in
-  file order, go to ``late/`` (an event-time watermark). This table is the same
-  however the files are cut into micro-batches. Rows that are late against
-  earlier micro-batches are used no further;
-* the other rows are normalized; incomplete ones go to ``quarantine/``;
-* complete ones give each article's earliest complete record
-  (``fetched_at``, then smaller ``batch_id``), which goes to ``articles/``
-  unless an earlier micro-batch has one at least as early. ``read_articles``
-  gives the earliest record of each article, so an early fetch that arrives
-  after a later one still counts;
-* optionally, articles never seen before are delivered as JSON-array payloads.
-
-Each micro-batch reads three narrow columns of the articles written so far to
-compare fetch times, never their texts.
+The raw fetch table is read as a file stream by two queries, each with its own
+checkpoint, with ``as_of`` the UTC date of each row's ``fetched_at``:
+
+* the article query normalizes every row. Incomplete ones go to
+  ``quarantine/``. For each article, Spark's state store keeps when its
+  earliest complete record was fetched (``fetched_at``, then smaller
+  ``batch_id``). A record goes to ``articles/`` if it is earlier than that, so
+  an early fetch that arrives after a later one still counts. ``read_articles``
+  gives the earliest record of each article. Optionally, articles never seen
+  before are delivered as JSON-array payloads;
+* the lateness query decodes nothing. Rows more than ``late_after`` behind the
+  newest ``fetched_at`` before them, in file order, go to ``late/`` as well (an
+  event-time watermark).
+
+``read_articles``, ``quarantine/`` and ``late/`` are the same however the files
+are cut into micro-batches. Late rows still count for the articles.
+
+Every micro-batch writes into folders named by its ID (``batch=<id>``) and
+overwrites them. One that Spark replays after a failure or restart therefore
+rewrites the same folders instead of adding rows twice; together with the
+checkpoint this makes every output exactly-once.
+
+The state is two numbers for each article, never a text, and a micro-batch
+touches only the articles in it. It is spread over as many partitions as
+``spark.sql.shuffle.partitions`` says at the first start; later changes of that
+setting don't apply. For very many articles, let the session keep state on disk
+with Spark's RocksDB provider (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
 
 import math
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from citeflow.functions.text import utc_date
 from citeflow.operators import normalize as N
 from citeflow.operators import wire as W
 from citeflow.operators.batching import assign_batches
-from citeflow.session import child_names
+from citeflow.session import child_names, ship_package
 from citeflow.sinks import delivery as D
 from citeflow.sinks import index as IX
 
@@ -48,6 +56,7 @@ RAW_COLUMNS = ("pmid", "batch_id", "fetched_at", "xml")
 FILES_PER_TRIGGER = 1000
 _BLOCK_ROWS = 1 << 16  # rows of a file that one task puts in order to find late ones
 _SLICE_ARTICLES = 50_000  # articles that one task numbers when cutting payloads
+_REJECT_GROUPS = 4096  # groups over which incomplete rows, which need no state, are spread
 
 
 def read_fetch_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
@@ -94,13 +103,56 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
 
 
-class IncrementalIngest:
-    """The ``foreachBatch`` handler of the incremental ingest (see the module notes)."""
+def _judged(rows: DataFrame) -> DataFrame:
+    """Normalized rows as the article query passes them on.
 
-    def __init__(self, out_dir: str, late_after: str = "3 days",
-                 transport_factory: Callable[[], D.Transport] | None = None, payload_size: int = 250):
+    Complete ones have group 0 and carry their article, the others are spread
+    over groups of their own and carry the raw cell.
+    """
+    done = F.col("is_complete")
+    spread = F.pmod(F.xxhash64("batch_id", "fetched_at", "xml"), F.lit(_REJECT_GROUPS)) + 1
+    return normalize_stream_rows(rows).select(
+        F.when(done, F.col("pmid")).alias("article"), F.when(done, F.lit(0)).otherwise(spread).cast("bigint").alias("reject_group"),
+        "pmid", F.coalesce(F.unix_micros("fetched_at"), F.lit(0)).alias("fetched_us"), F.coalesce("batch_id", F.lit(0)).cast("bigint").alias("batch_id"),
+        *[F.when(done, F.col(c)).alias(c) for c in ("title", "abstract", "article_date")],
+        F.when(done, F.greatest(F.size("mesh_headings"), F.lit(0))).otherwise(0).alias("n_headings"),
+        F.when(done, W.wire_document(utc_date(F.col("fetched_at")))).alias("doc"),
+        "reject_reason", F.when(~done, F.col("xml")).alias("xml"),
+    )
+
+
+def _keep_earliest(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """An article's record if it is earlier than the one in the state; incomplete rows pass."""
+    if key[1]:
+        for part in parts:
+            yield part.assign(is_new=False)
+        return
+    held = tuple(state.get) if state.exists else None
+    earliest, record = held, None
+    for part in parts:
+        fetches = list(zip(part["fetched_us"].tolist(), part["batch_id"].tolist(), strict=True))
+        first = min(range(len(fetches)), key=fetches.__getitem__, default=None)
+        if first is not None and (earliest is None or fetches[first] < earliest):
+            earliest, record = fetches[first], part.iloc[[first]]
+    if record is not None:
+        state.update(earliest)
+        yield record.assign(is_new=held is None)
+
+
+def earliest_articles(rows: DataFrame) -> DataFrame:
+    """The stream of articles whose earliest complete record is new or has changed, and of all incomplete rows."""
+    judged = _judged(rows)
+    schema = StructType([*judged.schema.fields, StructField("is_new", BooleanType())])
+    kept = judged.groupBy("article", "reject_group").applyInPandasWithState(
+        _keep_earliest, schema, "fetched_us bigint, batch_id bigint", "update", GroupStateTimeout.NoTimeout)
+    return kept.withColumn("fetched_at", F.timestamp_micros("fetched_us"))
+
+
+class ArticleWriter:
+    """The ``foreachBatch`` handler of the article query (see the module notes)."""
+
+    def __init__(self, out_dir: str, transport_factory: Callable[[], D.Transport] | None = None, payload_size: int = 250):
         self.out_dir = out_dir
-        self.late_after = late_after
         self.transport_factory = transport_factory
         self.payload_size = payload_size
 
@@ -108,48 +160,14 @@ class IncrementalIngest:
         return os.path.join(self.out_dir, name)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.persist()
+        rows = batch.persist()  # both outputs come from one pass over the state
         try:
-            self._process(spark, rows, batch_id)
+            _write_batch(rows.filter("reject_group > 0").select("pmid", "batch_id", "fetched_at", "reject_reason", "xml"), self.path("quarantine"), batch_id)
+            _write_batch(rows.filter("reject_group = 0").select(*OUTPUT_COLUMNS, "batch_id", "is_new", "n_headings", "doc"), self.path("articles"), batch_id)
         finally:
             rows.unpersist()
-
-    def _process(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
-        progress = _previous(spark, self.path("progress"), batch_id)
-        newest = progress.agg(F.max("max_fetched_at")).first()[0] if progress is not None else None
-        if newest is not None:
-            cutoff = F.lit(newest).cast("timestamp") - F.expr(f"INTERVAL {self.late_after}")
-            in_time = F.coalesce(F.col("fetched_at") >= cutoff, F.lit(True))
-        else:
-            in_time = F.lit(True)
-        late = rows.join(_behind(rows, newest, self.late_after), ["_file", "_row"], "left_semi")
-        _write_batch(late.select(*RAW_COLUMNS), self.path("late"), batch_id)
-        _write_batch(rows.agg(F.max("fetched_at").alias("max_fetched_at")), self.path("progress"), batch_id)
-
-        norm = normalize_stream_rows(rows.filter(in_time))
-        norm = norm.withColumn("_n_headings", F.coalesce(F.size("mesh_headings"), F.lit(0))).persist()
-        try:
-            _write_batch(
-                norm.filter(~F.col("is_complete")).select("pmid", "batch_id", "fetched_at", "reject_reason", "xml"),
-                self.path("quarantine"), batch_id,
-            )
-            w = Window.partitionBy("pmid").orderBy(F.col("fetched_at").asc(), F.col("batch_id").asc())
-            first = norm.filter("is_complete").withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-            earlier = _previous(spark, self.path("articles"), batch_id)
-            is_new = F.lit(True)
-            if earlier is not None:
-                fetch = F.struct("fetched_at", "batch_id")
-                first = first.join(earlier.groupBy("pmid").agg(F.min(fetch).alias("_held")), "pmid", "left")
-                is_new = F.col("_held").isNull()
-                first = first.filter(is_new | (fetch < F.col("_held")))
-            new = first.select(*OUTPUT_COLUMNS, "batch_id", is_new.alias("is_new"), F.col("_n_headings").alias("n_headings"),
-                               W.wire_document(utc_date(F.col("fetched_at"))).alias("doc"))
-            _write_batch(new, self.path("articles"), batch_id)
-        finally:
-            norm.unpersist()
         if self.transport_factory is not None:
-            self._deliver(spark, batch_id)
+            self._deliver(batch.sparkSession, batch_id)
 
     def _deliver(self, spark: SparkSession, batch_id: int) -> None:
         new = spark.read.parquet(os.path.join(self.path("articles"), f"batch={batch_id}")).filter("is_new").select("pmid", "doc")
@@ -163,15 +181,52 @@ class IncrementalIngest:
         D.deliver(payloads, self.transport_factory, receipts, ("chunk",), mode="overwrite")
 
 
+class LateWriter:
+    """The ``foreachBatch`` handler of the lateness query; ``progress/`` holds the newest fetch of each micro-batch."""
+
+    def __init__(self, out_dir: str, late_after: str = "3 days"):
+        self.late, self.progress = os.path.join(out_dir, "late"), os.path.join(out_dir, "progress")
+        self.late_after = late_after
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            progress = _previous(batch.sparkSession, self.progress, batch_id)
+            newest = progress.agg(F.max("max_fetched_at")).first()[0] if progress is not None else None
+            late = rows.join(_behind(rows, newest, self.late_after), ["_file", "_row"], "left_semi")
+            _write_batch(late.select(*RAW_COLUMNS), self.late, batch_id)
+            _write_batch(rows.agg(F.max("fetched_at").alias("max_fetched_at")), self.progress, batch_id)
+        finally:
+            rows.unpersist()
+
+
+def _start_late_rows(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str, max_files_per_trigger: int, late_after: str) -> StreamingQuery:
+    return (read_fetch_stream(spark, source_path, max_files_per_trigger).writeStream
+            .foreachBatch(LateWriter(out_dir, late_after)).option("checkpointLocation", os.path.join(checkpoint, "late"))
+            .trigger(availableNow=True).start())
+
+
+def run_late_rows(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str,
+                  max_files_per_trigger: int = FILES_PER_TRIGGER, late_after: str = "3 days") -> None:
+    """Only the lateness query: process everything new in ``source_path`` and stop."""
+    _start_late_rows(spark, source_path, out_dir, checkpoint, max_files_per_trigger, late_after).awaitTermination()
+
+
 def run_incremental_ingest(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str,
                            max_files_per_trigger: int = FILES_PER_TRIGGER, late_after: str = "3 days",
                            transport_factory: Callable[[], D.Transport] | None = None) -> None:
-    """Process everything new in ``source_path`` (``availableNow``) and stop."""
-    handler = IncrementalIngest(out_dir, late_after, transport_factory)
-    q = (read_fetch_stream(spark, source_path, max_files_per_trigger).writeStream
-         .foreachBatch(handler).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    """Process everything new in ``source_path`` (``availableNow``) with both queries and stop."""
+    ship_package(spark)
+    late = _start_late_rows(spark, source_path, out_dir, checkpoint, max_files_per_trigger, late_after)
+    try:
+        articles = (earliest_articles(read_fetch_stream(spark, source_path, max_files_per_trigger)).writeStream
+                    .foreachBatch(ArticleWriter(out_dir, transport_factory)).outputMode("update")
+                    .option("checkpointLocation", os.path.join(checkpoint, "articles"))
+                    .trigger(availableNow=True).start())
+        articles.awaitTermination()
+        late.awaitTermination()
+    finally:
+        late.stop()
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:

@@ -60,7 +60,8 @@ def test_restart_overlap_and_late_rows(spark, scratch_dir):
     late = day2 - dt.timedelta(days=5)
     _write_day(src, "day3.parquet", [(5, 3, late, _record(5)), (1, 3, day2 + dt.timedelta(days=1), _record(1))])
     SI.run_incremental_ingest(spark, src, out, ckpt)
-    assert sorted(r.pmid for r in SI.read_output(spark, out, "articles").collect()) == [1, 2, 3, 4]
+    # The late row is set aside for inspection, and its article still counts.
+    assert sorted(r.pmid for r in SI.read_output(spark, out, "articles").collect()) == [1, 2, 3, 4, 5]
     assert [r.pmid for r in SI.read_output(spark, out, "late").collect()] == [5]
 
 
@@ -104,8 +105,8 @@ def test_late_arrival_replay_and_delivery_each_count_once(spark, scratch_dir):
     assert len(before[2]) == 2
     # Without its commit, Spark runs the last micro-batch again.
     for name in ("1", ".1.crc"):
-        if os.path.exists(os.path.join(ckpt, "commits", name)):
-            os.remove(os.path.join(ckpt, "commits", name))
+        if os.path.exists(os.path.join(ckpt, "articles", "commits", name)):
+            os.remove(os.path.join(ckpt, "articles", "commits", name))
     run()
     assert state() == before
 
@@ -116,3 +117,33 @@ def test_late_rows_follow_file_order_however_files_are_batched(spark):
     late = lambda some, newest: {tuple(r) for r in SI._behind(spark.createDataFrame(some, "_file string, _row bigint, fetched_at timestamp"), newest, "3 days").collect()}
     assert late(rows, None) == {("a", 1), ("b", 0)}
     assert late(rows[:4], None) | late(rows[4:], day(9)) == {("a", 1), ("b", 0)}
+
+
+def test_any_batching_of_the_files_gives_one_result(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "source")
+    os.makedirs(src)
+    day = lambda n: dt.datetime(2024, 1, n, 6, tzinfo=dt.timezone.utc)
+    files = [
+        [(1, 9, day(20), _record(1)), (2, 9, day(20), _record(2, with_abstract=False)), (1, 9, day(20), _record(1))],
+        [(1, 3, day(12), _record(1)), (2, 3, day(12), _record(2)), (3, 3, day(12), _record(3))],  # all late
+        [(1, 2, day(12), _record(1)), (3, 10, day(21), _record(3)), (4, 10, day(21), "<PubmedArticle>")],
+    ]
+    for k, rows in enumerate(files):
+        _write_day(src, f"{k}.parquet", rows)
+        os.utime(os.path.join(src, f"{k}.parquet"), (1_700_000_000 + k, 1_700_000_000 + k))
+
+    def outcome(per_trigger: int):
+        out = os.path.join(scratch_dir, f"out-{per_trigger}")
+        SI.run_incremental_ingest(spark, src, out, os.path.join(scratch_dir, f"ckpt-{per_trigger}"), max_files_per_trigger=per_trigger)
+        pick = lambda df, *columns: sorted(map(tuple, df.select(*columns).collect()))
+        return (
+            pick(SI.read_articles(spark, out), "pmid", "fetched_at", "title", "abstract", "article_date", "n_headings"),
+            pick(SI.read_output(spark, out, "quarantine"), "pmid", "batch_id", "reject_reason"),
+            pick(SI.read_output(spark, out, "late"), "pmid", "batch_id"),
+        )
+
+    together = outcome(10)
+    assert [(r[0], r[1].day) for r in together[0]] == [(1, 12), (2, 12), (3, 12)]
+    assert [r[:2] for r in together[1]] == [(2, 9), (4, 10)]
+    assert together[2] == [(1, 2), (1, 3), (2, 3), (3, 3)]
+    assert outcome(1) == outcome(2) == together
