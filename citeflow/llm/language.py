@@ -31,22 +31,27 @@ FEATURES = 1 << 13
 UNKNOWN = "und"
 
 
-def letter_groups(text: str, piece: int = 1 << 18) -> np.ndarray:
-    """Hashed groups of one to three characters of the lower-cased text; anything but letters counts as one mark."""
-    found = []
+def group_counts(text: str, piece: int = 1 << 18) -> np.ndarray:
+    """Counts of the hashed groups of one to three characters in the lower-cased text; anything but letters counts as one mark.
+
+    A text is counted piece by piece, so memory doesn't grow with its length.
+    """
+    counts = np.zeros(FEATURES, np.int64)
     for start in range(0, len(text), piece):  # two characters of overlap keep the groups that span a cut
         chars = np.frombuffer(text[max(0, start - 2):start + piece].lower().encode("utf-32-le"), np.uint32).astype(np.uint64)
         chars = np.where((chars < 65) | ((chars > 90) & (chars < 97)) | ((chars > 122) & (chars < 170)), np.uint64(32), chars)
         mixed = chars * np.uint64(0x9E3779B97F4A7C15)
         two = (mixed[:-1] << np.uint64(7)) ^ (mixed[:-1] >> np.uint64(9)) ^ mixed[1:]
         three = (two[:-1] * np.uint64(0xC2B2AE3D27D4EB4F)) ^ mixed[2:]
-        found += [g[skip:] * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - 13) for g, skip in ((mixed, min(start, 2)), (two, min(start, 1)), (three, 0))]
-    return np.concatenate(found).astype(np.int64)
+        for groups, skip in ((mixed, min(start, 2)), (two, min(start, 1)), (three, 0)):
+            hashed = groups[skip:] * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - 13)
+            counts += np.bincount(hashed.astype(np.int64), minlength=FEATURES)
+    return counts
 
 
 def frequencies(text: str) -> np.ndarray:
-    groups = letter_groups(text)
-    return (np.bincount(groups, minlength=FEATURES) / max(1, len(groups))).astype(np.float32)
+    counts = group_counts(text)
+    return (counts / max(1, counts.sum())).astype(np.float32)
 
 
 def linear_svm(x: np.ndarray, y: np.ndarray, cost: float = 1.0, rounds: int = 30) -> np.ndarray:
@@ -76,8 +81,7 @@ class LanguageModel:
         """The language and how sure it is (0 to 1); ``und`` and 0 without a letter or a learned language."""
         if not self.languages or not text or not (text.isalpha() or any(map(str.isalpha, text))):
             return UNKNOWN, 0.0
-        groups = letter_groups(text)
-        margins = dict(zip([*self.families, *self.pairs], self.weights[groups].mean(axis=0) + self.offsets, strict=True)) if len(self.offsets) else {}
+        margins = dict(zip([*self.families, *self.pairs], frequencies(text) @ self.weights + self.offsets, strict=True)) if len(self.offsets) else {}
         sure = lambda margin: 1 / (1 + np.exp(-np.clip(3 * margin, -50, 50)))
         family = max(self.families, key=lambda f: margins[f]) if self.families else FAMILY_OF.get(self.languages[0], self.languages[0])
         score = sure(margins[family]) if self.families else 1.0
@@ -112,25 +116,27 @@ def fit(languages: list[str], x: np.ndarray) -> LanguageModel:
 
 
 def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", most: int = 1200) -> LanguageModel:
-    """Learn from about ``most`` labelled documents, the same number of each language where there are enough.
+    """Learn from about ``most`` different labelled texts, the same number of each language where there are enough.
 
-    That bound is for the classifier alone: it is fitted on the driver. Rows
-    are chosen by a hash of their text, so reruns agree; rows without text or
-    language are passed over.
+    That bound is for the classifier alone: it is fitted on the driver. Texts
+    are chosen by their hash, so reruns agree, and copies count once. Rows
+    without text or language are passed over.
     """
-    labelled = docs.filter(F.col(lang).isNotNull() & (F.length(text) > 0)).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    counts = dict(labelled.groupBy("lang").count().collect())
+    labelled = docs.filter(F.col(lang).isNotNull() & (F.length(text) > 0)).select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
+    counts = dict(labelled.groupBy("lang").agg(F.count_distinct("hash")).collect())
     share = {k: most / len(counts) / n for k, n in counts.items()}
     if not share:
         return fit([], np.zeros((0, FEATURES)))
     part = F.element_at(F.create_map(*[F.lit(v) for pair in share.items() for v in pair]), F.col("lang"))
-    chosen = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < part * (1 << 30))
+    chosen = labelled.filter(F.pmod("hash", F.lit(1 << 30)) < part * (1 << 30))
 
     @F.arrow_udf("binary")
     def described(texts: pa.Array) -> pa.Array:
         return pa.array([frequencies(t.as_py()).tobytes() for t in texts], pa.binary())
 
-    rows = sorted((r[0], bytes(r[1])) for r in chosen.select("lang", described("text")).collect())
+    # Copies are merged by their hash and description; whole texts aren't shuffled.
+    described_once = chosen.select("lang", "hash", described("text").alias("x")).groupBy("lang", "hash").agg(F.min("x").alias("x"))
+    rows = sorted((r["lang"], bytes(r["x"])) for r in described_once.collect())
     return fit([k for k, _ in rows], np.array([np.frombuffer(v, np.float32) for _, v in rows]).reshape(-1, FEATURES))
 
 

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,10 @@ from citeflow.llm.classes import word_counts
 from citeflow.llm.common import folded_words, small_batches, written
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# What follows a run of name characters or digits decides alone if it starts a match. The runs are
+# therefore taken whole, with the rest as an optional group, and read once however long they are.
+EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?")
+IP = re.compile(r"[0-9]++(\.[0-9]++\.[0-9]++\.[0-9]++)?")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -44,14 +48,19 @@ def _digits(found: str) -> str:
     return "".join(c for c in found if "0" <= c <= "9")
 
 
+def _is_byte(digits: str) -> bool:
+    number = digits.lstrip("0")
+    return len(number) <= 3 and int(number or 0) <= 255
+
+
 def personal_spans(text: str | None) -> list[tuple[int, int, int]]:
     """Start, place of the kind in ``KINDS``, and end of every pattern match that holds, in order."""
     if not text:
         return []
-    spans = [(m.start(), 0, m.end()) for m in EMAIL.finditer(text)] if "@" in text else []
+    spans = [(m.start(), 0, m.end()) for m in EMAIL.finditer(text) if m[1]] if "@" in text else []
     if DIGIT.search(text):
         if "." in text:
-            spans += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+            spans += [(m.start(), 1, m.end()) for m in IP.finditer(text) if m[1] and all(_is_byte(p) for p in m[0].split("."))]
         spans += [(m.start(), 2, m.end()) for m in CARD.finditer(text) if 14 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
         if "+" in text:
             spans += [(m.start(), 3, m.end()) for m in PHONE.finditer(text) if 10 <= len(_digits(m[0])) <= 15]
@@ -62,9 +71,17 @@ def _term(word: bytes) -> bytes:
     return word.strip(EDGES)
 
 
+def _outside(spans: list[tuple[int, int, int]]) -> Callable[[re.Match], bool]:
+    """A test whether a match touches none of the spans, which are in order of their start."""
+    starts = [start for start, _, _ in spans]
+    reached = [0, *accumulate((end for _, _, end in spans), max)]  # the farthest end of the first so many spans
+    return lambda m: reached[bisect_left(starts, m.end())] <= m.start()
+
+
 def _beside(text: str, spans: list[tuple[int, int, int]], reach: int) -> Iterator[tuple[bytes, str, str]]:
     """The terms at most ``reach`` words from a span: term, entity, the words around it."""
     found = list(WORDS.finditer(text))
+    outside = _outside(spans)
     at = 0
     for start, _, end in spans:
         while at < len(found) and found[at].end() <= start:
@@ -76,16 +93,17 @@ def _beside(text: str, spans: list[tuple[int, int, int]], reach: int) -> Iterato
         context = " ".join(m[0] for m in near)
         for m in near:
             term = _term(m[0].encode().lower())
-            if len(term.decode()) > 2 and all(m.end() <= s or e <= m.start() for s, _, e in spans):
+            if len(term.decode()) > 2 and outside(m):
                 yield term, text[start:end].lower(), context
 
 
 def _standing(text: str, spans: list[tuple[int, int, int]], slots: np.ndarray) -> Iterator[tuple[bytes, int, int]]:
     """The words outside the spans whose slot is taken: term, start, end."""
     wanted = {w for w in set(folded_words(text)) if slots[zlib.crc32(_term(w)) % SLOTS]}
+    outside = _outside(spans)
     for m in WORDS.finditer(text) if wanted else ():
         word = m[0].encode()
-        if word.lower() in wanted and all(m.end() <= s or e <= m.start() for s, _, e in spans):
+        if word.lower() in wanted and outside(m):
             term, start = _term(word.lower()), m.start() + len(word) - len(word.lstrip(EDGES))
             yield term, start, start + len(term.decode())
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
+import time
 from collections import Counter
 
 import pytest
@@ -71,6 +73,39 @@ def test_url_sweep_equals_trying_every_rule(spark):
     assert {r["verdict"] for r in urls.judge_urls(pages, urls.url_rules(spark, [])).collect()} == {"allow"}
 
 
+def _plain_spans(text):
+    """Every kind's pattern as it is defined, one search after the other."""
+    digits = lambda m: "".join(c for c in m if c in "0123456789")
+    tests = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and privacy.luhn(digits(m))),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
+    ]
+    return sorted((m.start(), k, m.end()) for k, (pattern, holds) in enumerate(tests) for m in re.finditer(pattern, text) if holds(m[0]))
+
+
+def test_personal_patterns_match_their_plain_form():
+    rng = random.Random(5)
+    found = 0
+    for alphabet in ("ab1@.. -_", "0123456789.. ", "0011.", "+0123456789 -()", "a@.é1 \n+"):
+        for _ in range(4000):
+            text = "".join(rng.choices(alphabet, k=rng.randrange(40)))
+            spans = privacy.personal_spans(text)
+            assert spans == _plain_spans(text), text
+            found += len(spans)
+    assert found > 1000
+
+
+def test_long_runs_and_many_spans_take_linear_time():
+    start = time.perf_counter()
+    long = "1" * 300_000 + ".2 " + "a" * 300_000 + " x@y.zz " + "0" * 5000 + "1.2.3.4"
+    assert [k for _, k, _ in privacy.personal_spans(long)] == [0, 1]
+    text = "call me at x@y.zz " * 20_000
+    assert sum(1 for _ in privacy._beside(text, privacy.personal_spans(text), 5)) > 20_000
+    assert time.perf_counter() - start < 20
+
+
 def test_personal_patterns():
     # Addresses and numbers are made up for the test.
     text = "mail a.b@x-y.example.org, 10.0.0.256 or 10.0.0.25; card 4111 1111-1111 1111, call +1 (234) 555-0199."

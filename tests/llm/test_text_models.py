@@ -107,7 +107,17 @@ def test_languages_of_odd_texts(spark):
     assert model.predict(None) == model.predict("") == model.predict("12 + 3!") == ("und", 0.0)
     assert model.predict("the dog and the cat")[0] == "en" and model.predict("\u0436")[0] in ("en", "fr")
     assert language.learn_languages(docs.limit(0)).predict("word") == ("und", 0.0)
-    assert language.letter_groups("ab" * 300_000).size == 3 * 600_000 - 3
+    assert language.group_counts("ab" * 300_000).sum() == 3 * 600_000 - 3
+    mixed = "Ein Satz, dann noch einer. " * 40
+    assert (language.group_counts(mixed, piece=7) == language.group_counts(mixed)).all()
+
+
+def test_copies_of_a_training_text_count_once(spark):
+    texts = [("en", f"the house number {k} stands by the river") for k in range(30)] + [("de", f"das Haus Nummer {k} steht am Fluss") for k in range(30)]
+    once = spark.createDataFrame(texts, "lang string, text string")
+    copied = once.union(spark.createDataFrame(texts[:1] * 500, once.schema))
+    one, other = (language.learn_languages(d) for d in (once, copied))
+    assert np.array_equal(one.weights, other.weights) and one.predict("the river")[0] == "en"
 
 
 def test_base_likelihood_and_normalised_classes(spark):
