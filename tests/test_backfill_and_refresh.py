@@ -99,3 +99,14 @@ def test_related_articles_are_the_nearest(spark):
         true = dict(b)
         assert all(s == pytest.approx(true[j]) for j, s in got.get(i, []) if j in true)
     assert similar_articles(table.limit(0)).count() == 0
+
+
+def test_long_texts_without_telling_terms_have_neighbours(spark):
+    # Made-up texts of many equally common words: no single word adds much to any cosine.
+    draw = random.Random(3)
+    texts = {k: " ".join(draw.sample([f"w{n}" for n in range(2500)], 1200)) for k in range(40)}
+    table = spark.createDataFrame([(k, t, None) for k, t in texts.items()], "pmid bigint, title string, abstract string")
+    got = {}
+    for r in similar_articles(table, k=3).collect():
+        got.setdefault(r["pmid"], {})[r["similar_pmid"]] = r["similarity"]
+    assert got == {i: pytest.approx(dict(best)) for i, best in _nearest(texts, 3).items()}
