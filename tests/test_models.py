@@ -189,3 +189,26 @@ def test_one_common_heading_does_not_merge_people_of_one_name(spark):
     for r in out:
         persons[r.person_id].add(r.pmid)
     assert sorted(map(sorted, persons.values())) == [[1, 3, 5, 7, 9, 11], [2, 4, 6, 8, 10, 12]]
+
+
+def test_large_author_lists_and_common_names_give_the_same_persons(spark):
+    # Made-up names drawn at random, so that articles share some; a few names stand twice on an article.
+    draw = random.Random(4)
+    raw = []
+    for p in range(1, 61):
+        names = [f"N{draw.randrange(400)}" for _ in range(40 if p % 20 == 0 else draw.randint(1, 6))] + ["Kim"] * (p % 3 == 0) + ["Kim", "Solo"] * (p % 7 == 0)
+        raw.append((p, "1111-1111", [(n, "A", [f"Place {draw.randrange(60)}"] * draw.randint(0, 1)) for n in names], [f"D{draw.randrange(40)}"]))
+    complete = spark.createDataFrame([_article(p, i, a, h) for p, i, a, h in raw], _SCHEMA)
+    expected = _brute_force([{"pmid": p, "issn": i, "raw_authors": a, "headings": h} for p, i, a, h in raw])
+    for common in (1000, 3, 1):
+        persons = defaultdict(set)
+        for r in AD.author_disambiguation(complete, common_key_articles=common).collect():
+            persons[r.person_id].add(f"{r.pmid}:{r.author_pos}")
+        assert {frozenset(g) for g in persons.values()} == expected
+
+
+def test_coauthor_links_grow_with_shared_names_not_with_pairs(spark):
+    # Two made-up articles of 300 authors share three names; a third shares none.
+    rows = [(a, n, 2) for a, names in ((1, range(300)), (2, range(297, 597)), (3, range(600, 900))) for n in names]
+    articles, pairs = AD._coauthor_links(spark.createDataFrame(rows, "pmid bigint, name bigint, n bigint"), 1000)
+    assert articles.count() == 3 and pairs.count() == 0
