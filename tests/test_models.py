@@ -212,3 +212,16 @@ def test_coauthor_links_grow_with_shared_names_not_with_pairs(spark):
     rows = [(a, n, 2) for a, names in ((1, range(300)), (2, range(297, 597)), (3, range(600, 900))) for n in names]
     articles, pairs = AD._coauthor_links(spark.createDataFrame(rows, "pmid bigint, name bigint, n bigint"), 1000)
     assert articles.count() == 3 and pairs.count() == 0
+
+
+def test_blocks_pass_on_only_the_best_headings(spark):
+    # Made-up weights: every token speaks for every heading, so articles times headings would be 6,000 rows.
+    weights = spark.createDataFrame([(t, f"H{u:03}", float((t * 7 + u * 13) % 50 + 1)) for t in range(20) for u in range(200)], "token bigint, ui string, w double")
+    test = spark.createDataFrame([(p, [p % 20, (p + 3) % 20, 99]) for p in range(30)] + [(50, [99]), (51, [])], "pmid bigint, toks array<bigint>")
+    got = defaultdict(list)
+    for r in SG._scored(test, weights, 2).collect():
+        got[r.pmid].append((-r.raw, r.ui))
+    assert set(got) == set(range(30)) and sum(map(len, got.values())) <= 30 * 2 * 24
+    for p, rows in got.items():
+        every = sorted((-sum(float((t * 7 + u * 13) % 50 + 1) for t in (p % 20, (p + 3) % 20)), f"H{u:03}") for u in range(200))
+        assert sorted(rows)[:2] == every[:2]
