@@ -54,15 +54,21 @@ OUTPUT_COLUMNS = ("pmid", "fetched_at", "title", "abstract", "article_date")
 RAW_COLUMNS = ("pmid", "batch_id", "fetched_at", "xml")
 #: Files that one micro-batch takes at most; it keeps their rows on executor disks while it runs.
 FILES_PER_TRIGGER = 1000
+#: Bytes of files that a micro-batch of the incremental ingest takes, so that its tasks don't grow with the backlog.
+BYTES_PER_TRIGGER = 128 << 20
 _BLOCK_ROWS = 1 << 16  # rows of a file that one task puts in order to find late ones
 _SLICE_ARTICLES = 50_000  # articles that one task numbers when cutting payloads
 _REJECT_GROUPS = 4096  # groups over which incomplete rows, which need no state, are spread
 
 
-def read_fetch_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """The raw fetch table (a Parquet file or folder) as a stream, with each row's ``_file`` and ``_row`` in it."""
+def read_fetch_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
+    """The raw fetch table (a Parquet file or folder) as a stream, with each row's ``_file`` and ``_row`` in it.
+
+    Without a number of files, a micro-batch takes ``BYTES_PER_TRIGGER``, but one file at least.
+    """
     schema = spark.read.parquet(path).select(*RAW_COLUMNS).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    most = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BYTES_PER_TRIGGER)
+    reader = spark.readStream.schema(schema).option(*most)
     if child_names(spark, path) == [os.path.basename(path)]:
         # A single Parquet file: watch its folder for that file name only.
         reader = reader.option("pathGlobFilter", os.path.basename(path))
@@ -200,20 +206,20 @@ class LateWriter:
             rows.unpersist()
 
 
-def _start_late_rows(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str, max_files_per_trigger: int, late_after: str) -> StreamingQuery:
+def _start_late_rows(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None, late_after: str) -> StreamingQuery:
     return (read_fetch_stream(spark, source_path, max_files_per_trigger).writeStream
             .foreachBatch(LateWriter(out_dir, late_after)).option("checkpointLocation", os.path.join(checkpoint, "late"))
             .trigger(availableNow=True).start())
 
 
 def run_late_rows(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str,
-                  max_files_per_trigger: int = FILES_PER_TRIGGER, late_after: str = "3 days") -> None:
+                  max_files_per_trigger: int | None = None, late_after: str = "3 days") -> None:
     """Only the lateness query: process everything new in ``source_path`` and stop."""
     _start_late_rows(spark, source_path, out_dir, checkpoint, max_files_per_trigger, late_after).awaitTermination()
 
 
 def run_incremental_ingest(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str,
-                           max_files_per_trigger: int = FILES_PER_TRIGGER, late_after: str = "3 days",
+                           max_files_per_trigger: int | None = None, late_after: str = "3 days",
                            transport_factory: Callable[[], D.Transport] | None = None) -> None:
     """Process everything new in ``source_path`` (``availableNow``) with both queries and stop."""
     ship_package(spark)

@@ -147,3 +147,13 @@ def test_any_batching_of_the_files_gives_one_result(spark, scratch_dir):
     assert [r[:2] for r in together[1]] == [(2, 9), (4, 10)]
     assert together[2] == [(1, 2), (1, 3), (2, 3), (3, 3)]
     assert outcome(1) == outcome(2) == together
+
+
+def test_a_backlog_is_taken_in_micro_batches_of_bounded_size(spark, scratch_dir, monkeypatch):
+    src, out = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "out")
+    os.makedirs(src)
+    for k in range(3):
+        _write_day(src, f"{k}.parquet", [(k, k, dt.datetime(2024, 1, 10 + k, tzinfo=dt.timezone.utc), _record(k))])
+    monkeypatch.setattr(SI, "BYTES_PER_TRIGGER", 1)
+    SI.run_late_rows(spark, src, out, os.path.join(scratch_dir, "ckpt"))
+    assert len([n for n in os.listdir(os.path.join(out, "progress")) if n.startswith("batch=")]) == 3
