@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from citeflow.functions.text import tokens
 from citeflow.operators.common import scalar
+from citeflow.session import new_run_dir
 
 
 def token_rows(complete: DataFrame) -> DataFrame:
@@ -33,11 +34,15 @@ def tag_heading_mentions(rows: DataFrame) -> DataFrame:
     The vocabulary is every descriptor text in use. A text is named where all
     its tokens follow each other in order, so a phrase can be looked up by
     equality: texts meet the vocabulary in one equi-join, whatever its size.
+    The vocabulary is written first. Spark then knows how small it is next to the
+    texts and sends it to them, where it would else shuffle every phrase.
     Several texts of a descriptor that start at one token count once.
     """
     own = rows.select("pmid", F.explode("headings").alias("h")).select("pmid", "h.ui", "h.words")
     known = own.filter((F.col("ui") != "") & (F.size("words") > 0)).select("ui", F.array_join("words", " ").alias("phrase"), F.size("words").alias("n"))
-    vocabulary = known.distinct()
+    path = f"{new_run_dir(rows.sparkSession, 'heading-vocabulary')}/vocabulary"
+    known.distinct().write.mode("errorifexists").parquet(path)
+    vocabulary = rows.sparkSession.read.schema(known.schema).parquet(path)
     lengths = scalar(vocabulary.agg(F.collect_set("n")))
 
     texts = rows.select("pmid", F.explode(F.array(

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import re
 
+from pyspark.sql import functions as F
+
 from citeflow.operators import mentions, stats, structure, wire
 from citeflow.plans import normalized, restore
 from citeflow.sinks.archive import archive_runs
@@ -42,6 +44,23 @@ def test_no_headings_means_no_mentions(spark):
     assert mentions.tag_heading_mentions(mentions.token_rows(complete)).count() == 0
 
 
+def test_texts_are_not_shuffled_to_meet_a_small_vocabulary(spark, scratch_dir):
+    words = F.transform(F.sequence(F.lit(1), F.lit(40)), lambda k: F.concat(F.lit("w"), F.pmod(F.xxhash64("id", k), F.lit(1_000_000)).cast("string")))
+    heading = F.array(F.struct(F.lit("D1").alias("ui"), F.lit("Heart").alias("text"), F.lit(True).alias("is_major")))
+    complete = spark.range(2000).select(F.col("id").alias("pmid"), F.lit("The heart").alias("title"), F.array_join(words, " ").alias("abstract"), heading.alias("mesh_headings"))
+    tokens = mentions.token_rows(complete)
+    tokens.write.parquet(f"{scratch_dir}/tokens")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # far less than the texts take, as with a large table
+    try:
+        found = mentions.tag_heading_mentions(spark.read.schema(tokens.schema).parquet(f"{scratch_dir}/tokens"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"BroadcastHashJoin \[phrase", plan) and not re.search(r"hashpartitioning\(phrase", plan)
+        assert found.agg(F.count("*"), F.sum("n_title"), F.sum("n_abstract")).first() == (2000, 2000, 0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_structure_counts_paths_siblings_and_mixed_text(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     rows = [
