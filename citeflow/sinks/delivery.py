@@ -1,6 +1,6 @@
 """Delivery of JSON-array payloads to a remote service, with receipts.
 
-Payload rows are posted from the executors (``mapInPandas``), one transport
+Payload rows are posted from the executors (``mapInArrow``), one transport
 client per task. Every payload carries an idempotency key (a SHA-256 of its
 bytes), so a task Spark reruns after an executor loss resends the same key
 and the service can ignore the repeat. Each payload is tried at most
@@ -19,14 +19,16 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from datetime import UTC, datetime
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.session import ship_package
 
 RECEIPT_SCHEMA = "key string, status int, attempts int, error string, sent_at timestamp"
+RECEIPT_TYPES = {"key": pa.string(), "status": pa.int32(), "attempts": pa.int32(), "error": pa.string(), "sent_at": pa.timestamp("us", "UTC")}
 
 # A transport takes (payload bytes, idempotency key) and returns an HTTP-like
 # status code, raising OSError for an I/O failure.
@@ -123,25 +125,19 @@ def deliver(
         sendable = sendable.repartition(max_parallel)
     id_schema = ", ".join(f"{c} {dict(payloads.dtypes)[c]}" for c in id_cols)
 
-    def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transport = transport_factory()
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                payload = row.payload
+        for batch in batches:
+            sent = []
+            for cell in batch.column(len(id_cols)):  # one payload at a time becomes a Python object
+                payload = cell.as_py()
                 key = payload_key(payload)
-                status, attempts, error = _post_with_retries(
-                    transport, payload.encode("utf-8"), key, max_attempts, backoff
-                )
-                rec = {c: getattr(row, c) for c in id_cols}
-                rec.update(key=key, status=status, attempts=attempts, error=error, sent_at=pd.Timestamp.now(tz="UTC"))
-                out.append(rec)
-            frame = pd.DataFrame(out, columns=list(id_cols) + ["key", "status", "attempts", "error", "sent_at"])
-            frame["status"] = frame["status"].astype("Int32")
-            frame["attempts"] = frame["attempts"].astype("Int32")
-            frame["sent_at"] = pd.to_datetime(frame["sent_at"], utc=True).dt.tz_localize(None)
-            yield frame
-
-    receipts = sendable.select(*id_cols, "payload").mapInPandas(post, f"{id_schema}, {RECEIPT_SCHEMA}")
+                status, attempts, error = _post_with_retries(transport, payload.encode("utf-8"), key, max_attempts, backoff)
+                sent.append((key, status, attempts, error, datetime.now(UTC)))
+            columns = zip(*sent, strict=True) if sent else [()] * len(RECEIPT_TYPES)
+            receipts = [pa.array(values, kind) for values, kind in zip(columns, RECEIPT_TYPES.values(), strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(id_cols)], *receipts], names=[*id_cols, *RECEIPT_TYPES])
+
+    receipts = sendable.select(*id_cols, "payload").mapInArrow(post, f"{id_schema}, {RECEIPT_SCHEMA}")
     receipts.write.mode(mode).parquet(receipts_path)
     return spark.read.schema(receipts.schema).parquet(receipts_path)

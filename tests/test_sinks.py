@@ -98,6 +98,21 @@ def test_delivery_receipts_retries_and_no_empty_posts(spark, scratch_dir):
     assert receipts[1].key == D.payload_key('[{"PMID": 1}]')
 
 
+def test_delivery_copies_one_payload_at_a_time(spark, scratch_dir):
+    def factory():
+        import tracemalloc
+
+        def post(body, key):
+            return 100 + tracemalloc.get_traced_memory()[1] // len(body)  # reports how many payloads were held at once
+
+        tracemalloc.start()
+        return post
+
+    payloads = spark.range(30, numPartitions=1).select(F.col("id").alias("batch_id"), F.concat("id", F.repeat(F.lit("x"), 1_000_000)).alias("payload"))
+    receipts = D.deliver(payloads, factory, os.path.join(scratch_dir, "receipts"), max_attempts=1)
+    assert receipts.count() == 30 and receipts.agg(F.max("status")).first()[0] < 140  # the 30 received and a few more
+
+
 def test_merging_works_alike_on_a_plain_path_and_a_uri(spark, scratch_dir):
     from citeflow.session import child_names
     from citeflow.sinks.index import KEYED_COLUMNS, merge_into_keyed
