@@ -117,16 +117,18 @@ def fit_classes(texts: DataFrame, listed: int = 200_000, clustered: int = 4096,
     spark = texts.sparkSession
     counts = written(word_counts(texts, tokens_of), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    top = counts.filter(F.col("word") != F.lit(b"")).orderBy(F.desc("n"), "word").limit(listed).collect()
-    ends = counts.filter(F.col("word") == F.lit(b"")).collect()
-    top = [*ends, *top] if ends else [(END, 0), *top]
-    n_own = min(clustered + 1, len(top))
+    is_end = F.col("word") == F.lit(b"")
+    # Taken as Arrow, the most frequent words are picked by a task. ``collect`` would merge the picks of all tasks in the driver.
+    top = counts.filter(~is_end).orderBy(F.desc("n"), "word").limit(listed).toArrow()
+    top_words = [END, *top["word"].to_pylist()]
+    top_counts = np.concatenate([[counts.filter(is_end).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]], top["n"].to_numpy()]).astype(np.int64)
+    n_own = min(clustered + 1, len(top_words))
     n_units = n_own + ENDINGS
     model = ClassModel(
-        {bytes(r[0]): k for k, r in enumerate(top)}, np.array([r[1] for r in top]), np.arange(len(top)), n_units, n_classes, total, distinct,
-        np.zeros(n_units, np.int64), np.zeros(len(top), np.int64), np.zeros(n_classes), np.zeros(n_classes), np.zeros((n_classes, n_classes)),
+        {w: k for k, w in enumerate(top_words)}, top_counts, np.arange(len(top_words)), n_units, n_classes, total, distinct,
+        np.zeros(n_units, np.int64), np.zeros(len(top_words), np.int64), np.zeros(n_classes), np.zeros(n_classes), np.zeros((n_classes, n_classes)),
     )
-    model.units[n_own:] = [model.ending(bytes(r[0])) for r in top[n_own:]]
+    model.units[n_own:] = [model.ending(w) for w in top_words[n_own:]]
     model.classes[1:] = 1 + np.arange(n_units - 1) % (n_classes - 1)
     words = spark.sparkContext.broadcast(model)
 
@@ -145,10 +147,10 @@ def fit_classes(texts: DataFrame, listed: int = 200_000, clustered: int = 4096,
     own = written(_own_classes(texts, model, n_own, before, behind), "own-classes")
     table = written(counts.select(F.xxhash64("word").alias("hash"), "n").join(own, "hash"), "word-classes")
     model.word_classes[:n_own] = model.classes[:n_own]
-    hashes = pa.table({"hash": pa.array(_hashes(list(model.listed)[n_own:]), pa.int64())})
-    if hashes.num_rows:
-        chosen = dict(table.join(spark.createDataFrame(hashes), "hash").select("hash", "class").collect())
-        model.word_classes[n_own:] = [chosen[h] for h in hashes["hash"].to_pylist()]
+    hashes = _hashes(top_words[n_own:])
+    if len(hashes):
+        chosen = table.join(spark.createDataFrame(pa.table({"hash": hashes})), "hash").select("hash", "class").toArrow().sort_by("hash")
+        model.word_classes[n_own:] = chosen["class"].to_numpy()[np.searchsorted(chosen["hash"].to_numpy(), hashes)]
     np.add.at(model.class_tokens, model.classes[:n_own], model.counts[:n_own])
     np.add.at(model.class_words, model.classes[:n_own], model.counts[:n_own] > 0)
     for chosen_class, tokens, n in table.groupBy("class").agg(F.sum("n"), F.count("n")).collect():

@@ -138,6 +138,21 @@ def test_base_likelihood_and_normalised_classes(spark):
     assert classes.score_texts(docs.limit(3), empty, none).count() == 3
 
 
+def test_frequent_words_are_not_picked_in_the_driver(spark, monkeypatch):
+    texts = spark.range(2000).select(F.concat_ws(" ", F.lit("the word"), F.concat(F.lit("w"), "id")).alias("text"))
+    collected, collect = [], type(texts).collect
+
+    def counted(df):
+        rows = collect(df)
+        collected.append(len(rows))
+        return rows
+
+    monkeypatch.setattr(type(texts), "collect", counted)
+    model, _ = classes.fit_classes(texts, listed=1500, clustered=8, n_classes=4)
+    assert len(model.listed) == 1501 and list(model.listed)[:5] == [b"", b"the", b"word", b"w0", b"w1"]
+    assert max(collected) < 100
+
+
 def test_rare_words_join_the_class_of_words_with_the_same_neighbours(spark):
     # Made-up sentences: a rare verb stands where verbs do, a rare noun where nouns do, and their endings mislead.
     sentences = [f"the {noun} will {verb} the {other}" for noun in ("cat", "dog", "cow") for verb in ("see", "hear", "find") for other in ("cat", "dog", "cow")]
