@@ -1,9 +1,10 @@
 """Exact top-k search by inner product with M-trees.
 
 An M-tree pages vectors into nodes. Each node keeps a pivot, the radius that
-covers all below it and its distance to its parent's pivot. A search opens
-nodes best first. By the triangle inequality, the stored distances tell that
-most nodes and vectors are too far away without computing their distance.
+covers all below it and its distance to its parent's pivot. By the triangle
+inequality, the stored distances tell that nodes and vectors are too far away
+without computing their distance. A block of queries goes through a tree
+together, so that each page is compared with all queries that need it at once.
 
 The largest inner product is turned into the smallest distance by one more
 coordinate, ``sqrt(largest norm² - norm²)``, which gives all vectors one norm.
@@ -16,7 +17,6 @@ visit every tree in blocks, and each query's best few of all trees are merged.
 
 from __future__ import annotations
 
-import heapq
 import pickle
 from dataclasses import dataclass
 
@@ -29,6 +29,7 @@ from citeflow.llm.common import written
 
 PAGE, FANOUT = 64, 12
 MARGIN = 1e-6
+NONE = -np.iinfo(np.int64).max  # below every score
 
 
 @dataclass
@@ -51,7 +52,8 @@ class MTree:
         points = np.hstack([vectors, np.sqrt(np.maximum(0, largest - norms))[:, None]]).astype(np.float64)
         self.order, self.apart = np.arange(len(ids)), np.zeros(len(ids))
         self.root = self._page(points, 0, len(ids), points[0], 0.0)
-        self.ids, self.vectors, self.largest = ids[self.order], vectors[self.order], largest
+        # No sum of products exceeds the largest norm², so below 2**53 the much faster floating point is exact.
+        self.ids, self.vectors, self.largest = ids[self.order], vectors[self.order].astype(np.float64 if largest < 2**53 else np.int64), largest
 
     def _page(self, points: np.ndarray, start: int, end: int, pivot: np.ndarray, to_parent: float) -> Node:
         own = self.order[start:end]
@@ -73,39 +75,76 @@ class MTree:
         bounds = [(int(a), int(b), points[own[p]], float(away[p])) for a, b, p in zip([start, *ends], ends, pivots, strict=False) if b > a]
         return Node(pivot, radius, to_parent, start, end, [self._page(points, *x) for x in bounds])
 
-    def search(self, own: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
-        """The ``k`` best ``(score, id)`` without the ID ``own``; equal scores go by the smaller ID."""
-        point, base = np.append(query, 0.0), float(query @ query) + self.largest
-        best: list[tuple[int, int]] = []  # a heap of (score, -id), the worst first
-        reach = np.inf
-        first = float(np.linalg.norm(point - self.root.pivot))
-        pages = [(max(0.0, first - self.root.radius), 0, first, self.root)]
-        opened = 0
-        while pages:
-            bound, _, distance, node = heapq.heappop(pages)
-            if bound > reach:
-                break
-            if node.children is None:
-                near = slice(*(node.start + np.searchsorted(self.apart[node.start:node.end], (distance - reach, distance + reach))))
-                scores = self.vectors[near] @ query
-                if len(best) == k:
-                    kept = np.flatnonzero(scores >= best[0][0])
-                else:
-                    kept = np.arange(len(scores))
-                for score, i in zip(scores[kept].tolist(), self.ids[near][kept].tolist(), strict=True):
-                    if i != own and (len(best) < k or (score, -i) > best[0]):
-                        (heapq.heappushpop if len(best) == k else heapq.heappush)(best, (score, -i))
-                if len(best) == k:
-                    reach = np.sqrt(max(0.0, base - 2 * best[0][0])) * (1 + MARGIN) + MARGIN
-                continue
-            for child in node.children:
-                if abs(distance - child.to_parent) - child.radius > reach:
-                    continue
-                away = float(np.linalg.norm(point - child.pivot))
-                if away - child.radius <= reach:
-                    opened += 1
-                    heapq.heappush(pages, (max(0.0, away - child.radius), opened, away, child))
-        return [(score, -i) for score, i in sorted(best, reverse=True)]
+    def search(self, own: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Scores and IDs of each query's ``k`` best vectors, a row for each query; missing ones have the score ``NONE``.
+
+        ``own`` are the queries' IDs, which they don't find. Equal scores go by
+        the smaller ID. Every query first reads the leaf it is nearest to, which
+        tells it how far to reach, and then the leaves within reach.
+        """
+        points = np.hstack([queries, np.zeros((len(queries), 1))]).astype(np.float64)
+        found = Found(own, queries.astype(self.vectors.dtype), (points * points).sum(axis=1) + self.largest, k)
+        everyone = np.arange(len(queries))
+        first = np.linalg.norm(points - self.root.pivot, axis=1)
+        self._descend(self.root, points, everyone, first, found)
+        self._visit(self.root, points, everyone, first, found)
+        return found.scores, found.ids
+
+    def _descend(self, node: Node, points: np.ndarray, who: np.ndarray, distance: np.ndarray, found: Found) -> None:
+        if node.children is None:
+            found.home[who] = node.start
+            self._read(node, who, distance, found)
+            return
+        away = np.stack([np.linalg.norm(points[who] - child.pivot, axis=1) for child in node.children])
+        nearest = away.argmin(axis=0)
+        for i in np.unique(nearest):
+            self._descend(node.children[i], points, who[nearest == i], away[i, nearest == i], found)
+
+    def _visit(self, node: Node, points: np.ndarray, who: np.ndarray, distance: np.ndarray, found: Found) -> None:
+        if node.children is None:
+            new = found.home[who] != node.start
+            if new.any():
+                self._read(node, who[new], distance[new], found)
+            return
+        for child in node.children:
+            near = np.abs(distance - child.to_parent) - child.radius <= found.reach[who]
+            closer = who[near]
+            away = np.linalg.norm(points[closer] - child.pivot, axis=1)
+            within = away - child.radius <= found.reach[closer]
+            if within.any():
+                self._visit(child, points, closer[within], away[within], found)
+
+    def _read(self, leaf: Node, who: np.ndarray, distance: np.ndarray, found: Found) -> None:
+        """Compare queries with the vectors of a leaf that any of them can reach."""
+        ring = (distance - found.reach[who]).min(), (distance + found.reach[who]).max()
+        start, end = leaf.start + np.searchsorted(self.apart[leaf.start:leaf.end], ring)
+        for at in range(start, end, PAGE):  # a leaf of equal vectors may be long
+            page = slice(at, min(at + PAGE, end))
+            found.add(who, self.ids[page], self.vectors[page])
+
+
+class Found:
+    """The best ``k`` so far of every query in a block, and the distance within which a better one must be."""
+
+    def __init__(self, own: np.ndarray, queries: np.ndarray, base: np.ndarray, k: int):
+        self.own, self.queries, self.base = own, queries, base
+        self.scores, self.ids = np.full((len(own), k), NONE), np.full((len(own), k), np.iinfo(np.int64).max)
+        self.reach, self.home = np.full(len(own), np.inf), np.full(len(own), -1)
+
+    def add(self, who: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+        scores = (self.queries[who] @ vectors.T).astype(np.int64)
+        scores[self.own[who][:, None] == ids] = NONE
+        worst, last = self.scores[who, -1:], self.ids[who, -1:]
+        better = ((scores > worst) | ((scores == worst) & (ids < last))).any(axis=1)
+        who = who[better]
+        if not len(who):
+            return
+        scores = np.hstack([self.scores[who], scores[better]])
+        ids = np.hstack([self.ids[who], np.broadcast_to(ids, (len(who), len(ids)))])
+        best = np.lexsort((ids, -scores))[:, :self.scores.shape[1]]
+        self.scores[who], self.ids[who] = np.take_along_axis(scores, best, 1), np.take_along_axis(ids, best, 1)
+        full = who[self.scores[who, -1] > NONE]
+        self.reach[full] = np.sqrt(np.maximum(0, self.base[full] - 2.0 * self.scores[full, -1])) * (1 + MARGIN) + MARGIN
 
 
 def whole_numbers(vector: Column, scale: int = 256) -> Column:
@@ -142,12 +181,13 @@ def top_inner_products(
         return pd.DataFrame({"tree": [part["tree"].iloc[0]], "pages": [pickle.dumps(tree)]})
 
     def search(trees: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for pages in trees["pages"]:
-            tree = pickle.loads(pages)
-            for own, query in zip(queries["id"], _matrix(queries["v"], width), strict=True):
-                found += [(own, i, score) for score, i in tree.search(own, query, k)]
-        return pd.DataFrame(found, columns=["query_id", key, "score"])
+        found = [pd.DataFrame({"query_id": [], key: [], "score": []}, dtype=np.int64)]
+        own, vectors = queries["id"].to_numpy(), _matrix(queries["v"], width)
+        for pages in trees["pages"] if len(own) else ():
+            scores, ids = pickle.loads(pages).search(own, vectors, k)
+            row, place = np.nonzero(scores > NONE)
+            found.append(pd.DataFrame({"query_id": own[row], key: ids[row, place], "score": scores[row, place]}))
+        return pd.concat(found)
 
     dealt = rows.select("id", "v", F.pmod(F.xxhash64("id", "v"), F.lit(n_trees)).alias("tree"))
     trees = written(dealt.groupBy("tree").applyInPandas(build, "tree bigint, pages binary"), "trees")

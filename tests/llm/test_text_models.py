@@ -188,3 +188,16 @@ def test_nearest_vectors_equal_brute_force(spark):
         assert {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in got} == want
     assert nearest.top_inner_products(table.limit(0), F.lit(True)).count() == 0
     assert nearest.top_inner_products(table.limit(1), F.lit(True)).count() == 0
+
+
+def test_a_page_of_vectors_is_read_for_many_queries_at_once(monkeypatch):
+    vectors = np.random.default_rng(1).integers(-200, 200, (3000, 6))
+    tree = nearest.MTree(np.arange(3000), vectors, int((vectors * vectors).sum(axis=1).max()))
+    reads, add = [], nearest.Found.add
+    monkeypatch.setattr(nearest.Found, "add", lambda self, who, ids, page: (reads.append(len(who)), add(self, who, ids, page)))
+    scores, ids = tree.search(np.arange(1000), vectors[:1000], 3)
+    assert len(reads) < 1000
+    products = vectors[:1000] @ vectors.T
+    for q in range(1000):
+        want = sorted((-s, i) for i, s in enumerate(products[q].tolist()) if i != q)[:3]
+        assert [(-s, i) for s, i in zip(scores[q].tolist(), ids[q].tolist(), strict=True)] == want
