@@ -157,3 +157,14 @@ def test_a_backlog_is_taken_in_micro_batches_of_bounded_size(spark, scratch_dir,
     monkeypatch.setattr(SI, "BYTES_PER_TRIGGER", 1)
     SI.run_late_rows(spark, src, out, os.path.join(scratch_dir, "ckpt"))
     assert len([n for n in os.listdir(os.path.join(out, "progress")) if n.startswith("batch=")]) == 3
+
+
+def test_each_micro_batch_of_a_backlog_adds_its_articles(spark, scratch_dir, monkeypatch):
+    src, out = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "out")
+    os.makedirs(src)
+    for k in range(3):
+        _write_day(src, f"{k}.parquet", [(k + 1, k, dt.datetime(2024, 1, 10 + k, tzinfo=dt.timezone.utc), _record(k + 1))])
+    monkeypatch.setattr(SI, "BYTES_PER_TRIGGER", 1)
+    SI.run_incremental_ingest(spark, src, out, os.path.join(scratch_dir, "ckpt"), transport_factory=lambda: FolderTransport(os.path.join(scratch_dir, "outbox")))
+    written = SI.read_output(spark, out, "articles").select("batch", "pmid").collect()
+    assert len({r.batch for r in written}) == 3 and sorted(r.pmid for r in written) == [1, 2, 3]
