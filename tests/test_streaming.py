@@ -168,3 +168,5 @@ def test_each_micro_batch_of_a_backlog_adds_its_articles(spark, scratch_dir, mon
     SI.run_incremental_ingest(spark, src, out, os.path.join(scratch_dir, "ckpt"), transport_factory=lambda: FolderTransport(os.path.join(scratch_dir, "outbox")))
     written = SI.read_output(spark, out, "articles").select("batch", "pmid").collect()
     assert len({r.batch for r in written}) == 3 and sorted(r.pmid for r in written) == [1, 2, 3]
+    receipts = SI.read_output(spark, out, "receipts").select("batch").collect()
+    assert sorted(r.batch for r in receipts) == sorted({r.batch for r in written})
