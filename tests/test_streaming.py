@@ -170,3 +170,5 @@ def test_each_micro_batch_of_a_backlog_adds_its_articles(spark, scratch_dir, mon
     assert len({r.batch for r in written}) == 3 and sorted(r.pmid for r in written) == [1, 2, 3]
     receipts = SI.read_output(spark, out, "receipts").select("batch").collect()
     assert sorted(r.batch for r in receipts) == sorted({r.batch for r in written})
+    days = SI.daily_new_counts(SI.read_articles(spark, out)).collect()
+    assert sorted((r.fetch_day.day, r.new_articles) for r in days) == [(10, 1), (11, 1), (12, 1)]
