@@ -195,15 +195,17 @@ class LateWriter:
         self.late_after = late_after
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
+        # A text in memory takes several times the room it has in its file, so only the times are kept.
+        times = batch.select("_file", "_row", "fetched_at").persist()
         try:
             progress = _previous(batch.sparkSession, self.progress, batch_id)
             newest = progress.agg(F.max("max_fetched_at")).first()[0] if progress is not None else None
-            late = rows.join(_behind(rows, newest, self.late_after), ["_file", "_row"], "left_semi")
+            # Merged by row, late texts are dealt out evenly; a broadcast would leave a file's texts to the task that read them.
+            late = batch.join(_behind(times, newest, self.late_after).hint("merge"), ["_file", "_row"], "left_semi")
             _write_batch(late.select(*RAW_COLUMNS), self.late, batch_id)
-            _write_batch(rows.agg(F.max("fetched_at").alias("max_fetched_at")), self.progress, batch_id)
+            _write_batch(times.agg(F.max("fetched_at").alias("max_fetched_at")), self.progress, batch_id)
         finally:
-            rows.unpersist()
+            times.unpersist()
 
 
 def _start_late_rows(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None, late_after: str) -> StreamingQuery:

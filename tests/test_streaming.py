@@ -7,6 +7,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.classic.dataframe import DataFrame
 
 from citeflow.sinks import index as IX
 from citeflow.sinks.delivery import FolderTransport
@@ -172,3 +173,15 @@ def test_each_micro_batch_of_a_backlog_adds_its_articles(spark, scratch_dir, mon
     assert sorted(r.batch for r in receipts) == sorted({r.batch for r in written})
     days = SI.daily_new_counts(SI.read_articles(spark, out)).collect()
     assert sorted((r.fetch_day.day, r.new_articles) for r in days) == [(10, 1), (11, 1), (12, 1)]
+
+
+def test_late_rows_are_found_without_keeping_texts_in_memory(spark, scratch_dir, monkeypatch):
+    src, out = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "out")
+    os.makedirs(src)
+    day = lambda n: dt.datetime(2024, 1, n, tzinfo=dt.timezone.utc)
+    _write_day(src, "a.parquet", [(1, 1, day(20), "first"), (2, 1, day(10), "late"), (3, 1, day(19), "in time")])
+    kept, persist = [], DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *level: (kept.append(df.columns), persist(df, *level))[1])
+    SI.run_late_rows(spark, src, out, os.path.join(scratch_dir, "ckpt"))
+    assert [(r.pmid, r.xml) for r in SI.read_output(spark, out, "late").collect()] == [(2, "late")]
+    assert kept and all("xml" not in columns for columns in kept)
